@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendwise.operators import loans as L
+from lendwise.operators import portfolio as P
 from lendwise.sources import LendingTables
 
 
@@ -74,5 +75,70 @@ def repeat_borrower_payoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.repeat_borrower_payoffs(t.users, t.loans, t.repayments)
 
 
+
+# Portfolio metrics and repayment timing
+
+def avg_repayment_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return P.avg_repayment_by_term(t.loans, t.repayments)
+
+
+def repayment_vs_term_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return P.repayment_vs_term_avg(t.loans, t.repayments)
+
+
+def loans_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.loans_by_quarter(_t(spark, data_dir).loans)
+
+
+def repayment_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return P.repayment_intervals(t.loans, t.repayments)
+
+
+def rapid_repayments(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return P.rapid_repayments(t.loans, t.repayments, t.account_transactions)
+
+
+def rapid_repayments_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return P.rapid_repayments(t.loans, t.repayments, t.account_transactions, corrected=True)
+
+
+def user_repayment_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return P.user_repayment_ratio(t.loans, t.repayments)
+
+
+def user_repayment_ratio_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return P.user_repayment_ratio(t.loans, t.repayments, corrected=True)
+
+
+def repayment_rate_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return P.repayment_rate_by_term(t.loans, t.repayments)
+
+
+def repayment_rate_by_term_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return P.repayment_rate_by_term(t.loans, t.repayments, corrected=True)
+
+
+def borrower_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return P.borrower_ratio(t.users, t.loans)
+
+
+def loan_participation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return P.loan_participation(t.users, t.loans)
+
+
+def user_loan_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.user_loan_share(_t(spark, data_dir).loans)
+
 __all__ = sorted(n for n, f in list(globals().items())
                  if callable(f) and not n.startswith("_") and getattr(f, "__module__", "") == __name__)
