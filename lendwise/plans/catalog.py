@@ -6,14 +6,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwise.plans import loan_status, reports
+from lendwise.plans import loan_status, postings, reports, views
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
 def jobs() -> dict[str, Job]:
     """Every report job by name."""
-    found: dict[str, Job] = {"loan_status_report": loan_status.loan_status_report}
+    found: dict[str, Job] = {
+        "loan_status_report": loan_status.loan_status_report,
+        "post_balance_adjustments": postings.post_balance_adjustments,
+        "publish_latest_transactions": views.publish_latest_transactions,
+    }
     for name in reports.__all__:
         found[name] = getattr(reports, name)
     return found

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendwise.operators import loans as L
+from lendwise.operators import activity as A
 from lendwise.operators import portfolio as P
 from lendwise.sources import LendingTables
 
@@ -140,5 +141,73 @@ def loan_participation(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_loan_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.user_loan_share(_t(spark, data_dir).loans)
 
+
+# Transactions, activation and retention
+
+
+def user_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return A.user_spend(t.users, t.account_transactions)
+
+def monthly_transaction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return A.monthly_transaction_counts(t.account_transactions)
+
+def same_day_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return A.same_day_transactions(t.account_transactions)
+
+def activation_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return A.activation_delay(t.users, t.account_transactions)
+
+def monthly_activity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return A.monthly_activity_rank(t.account_transactions)
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return A.cohort_retention(t.account_transactions)
+
+def cohort_retention_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return A.cohort_retention(t.account_transactions, corrected=True)
+
+def high_balance_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return A.high_balance_users(t.users)
+
+def recent_activity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return A.recent_activity_pairs(t.account_transactions, t.loans, t.repayments)
+
+def recent_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return A.recent_active_users(t.account_transactions, t.loans, t.repayments)
+
+def avg_transaction_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return A.avg_transaction_rank(t.account_transactions)
+
+def credit_debit_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return A.credit_debit_imbalance(t.account_transactions)
+
+def transaction_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return A.transaction_rollup(t.account_transactions)
+
+def transaction_rollup_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return A.transaction_rollup(t.account_transactions, corrected=True)
+
+def early_activators(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return A.early_activators(t.users, t.account_transactions)
+
+def avg_transaction_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return A.avg_transaction_gap(t.account_transactions)
+
 __all__ = sorted(n for n, f in list(globals().items())
                  if callable(f) and not n.startswith("_") and getattr(f, "__module__", "") == __name__)
