@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwise.plans import loan_status, postings, reports, views
+from lendwise.plans import loan_status, postings, reports, snapshots, views
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -17,6 +17,8 @@ def jobs() -> dict[str, Job]:
         "loan_status_report": loan_status.loan_status_report,
         "post_balance_adjustments": postings.post_balance_adjustments,
         "publish_latest_transactions": views.publish_latest_transactions,
+        "clean_user_contacts": snapshots.clean_user_contacts_snapshot,
+        "normalize_ticket_statuses": snapshots.normalize_ticket_statuses_snapshot,
     }
     for name in reports.__all__:
         found[name] = getattr(reports, name)

@@ -6,11 +6,15 @@ parameters as a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendwise.operators import loans as L
 from lendwise.operators import activity as A
+from lendwise.operators import cleaning as C
+from lendwise.operators import quality as Q
+from lendwise.operators import support as S
 from lendwise.operators import portfolio as P
-from lendwise.sources import LendingTables
+from lendwise.sources import LendingTables, preview_rows
 
 
 
@@ -209,5 +213,158 @@ def avg_transaction_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return A.avg_transaction_gap(t.account_transactions)
 
+
+# Support tickets
+
+
+def open_ticket_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return S.open_ticket_share(t.users, t.support_tickets)
+
+def ticket_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return S.ticket_coverage(t.users, t.support_tickets)
+
+def ticket_coverage_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return S.ticket_coverage(t.users, t.support_tickets, corrected=True)
+
+def ticket_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return S.ticket_rank(t.users, t.support_tickets)
+
+def top_ticket_submitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return S.top_ticket_submitters(t.users, t.support_tickets)
+
+def ticket_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return S.ticket_status_summary(t.support_tickets)
+
+def monthly_ticket_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return S.monthly_ticket_volume(t.support_tickets)
+
+def ticket_resolution_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return S.ticket_resolution_time(t.support_tickets)
+
+
+# Data-quality audits
+
+
+def table_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return Q.describe_tables(spark, {"account_transactions": t.account_transactions, "support_tickets": t.support_tickets, "loans": t.loans})
+
+def transaction_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return Q.completeness(t.account_transactions, {"user_id": "user_id_not_null", "amount": "amount_not_null"})
+
+def loan_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return Q.completeness(t.loans, {"user_id": "user_id_not_null", "amount": "loan_amount_not_null"}, total_name="total_loans")
+
+def nonpositive_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return Q.nonpositive(t.account_transactions, "amount")
+
+def nonpositive_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return Q.nonpositive(t.loans, "amount")
+
+def transaction_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return Q.value_domain(t.account_transactions, "transaction_type")
+
+def ticket_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return Q.value_domain(t.support_tickets, "status")
+
+def blank_ticket_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return Q.blank_values(t.support_tickets, "issue")
+
+def repeat_ticket_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return Q.duplicate_keys(t.support_tickets, ["user_id"])
+
+def duplicate_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return Q.duplicate_keys(t.account_transactions, ["transaction_id"])
+
+def duplicate_ticket_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return Q.duplicate_keys(t.support_tickets, ["ticket_id"])
+
+def duplicate_loan_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return Q.duplicate_keys(t.loans, ["loan_id"])
+
+def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return Q.orphans(t.account_transactions, t.users, "user_id")
+
+def orphan_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return Q.orphans(t.loans, t.users, "user_id")
+
+def future_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return Q.future_dated(t.account_transactions, "transaction_date")
+
+
+# Profiling and cleaning
+
+
+def user_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return C.null_profile(t.users)
+
+def ticket_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return C.null_profile(t.support_tickets)
+
+def transaction_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return C.null_profile(t.account_transactions)
+
+def duplicate_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return C.duplicate_users(t.users)
+
+def invalid_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return C.invalid_emails(t.users)
+
+def invalid_emails_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return C.invalid_emails(t.users, corrected=True)
+
+def normalize_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return C.normalize_phones(t.users)
+
+def preview_registration_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return preview_rows(t.users, ["user_id", "registration_date"], "user_id", 10)
+
+
+def find_users_by_name(spark: SparkSession, data_dir: str, first: str | None = None,
+                       last: str | None = None) -> DataFrame:
+    """Accounts with a given name; by default the name of the first suspected duplicate.
+
+    Without a name, the lowest-id account reported by ``duplicate_users``
+    that has both names picks the name to inspect.
+    """
+    t = _t(spark, data_dir)
+    if first is None or last is None:
+        dup = C.duplicate_users(t.users).where(F.col("first_name").isNotNull() & F.col("last_name").isNotNull())
+        pick = dup.orderBy("user_id").select("first_name", "last_name").limit(1).collect()
+        if not pick:
+            return t.users.limit(0)
+        first, last = pick[0]["first_name"], pick[0]["last_name"]
+    return C.find_users_by_name(t.users, first, last)
+
 __all__ = sorted(n for n, f in list(globals().items())
                  if callable(f) and not n.startswith("_") and getattr(f, "__module__", "") == __name__)
