@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwise.plans import loan_status, postings, reports, snapshots, views
+from lendwise.plans import audit, loan_status, postings, reports, snapshots, views
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -19,6 +19,7 @@ def jobs() -> dict[str, Job]:
         "publish_latest_transactions": views.publish_latest_transactions,
         "clean_user_contacts": snapshots.clean_user_contacts_snapshot,
         "normalize_ticket_statuses": snapshots.normalize_ticket_statuses_snapshot,
+        "lending_audit_summary": audit.lending_audit_summary,
     }
     for name in reports.__all__:
         found[name] = getattr(reports, name)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from lendwise.operators import loans as L
 from lendwise.operators import activity as A
 from lendwise.operators import cleaning as C
+from lendwise.operators import clusters as K
+from lendwise.operators import insights as I
 from lendwise.operators import quality as Q
 from lendwise.operators import support as S
 from lendwise.operators import portfolio as P
@@ -366,5 +368,37 @@ def find_users_by_name(spark: SparkSession, data_dir: str, first: str | None = N
         first, last = pick[0]["first_name"], pick[0]["last_name"]
     return C.find_users_by_name(t.users, first, last)
 
+
+# Trends, profiles and scores
+
+
+def monthly_delinquency_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return I.monthly_delinquency_trend(t.loans, t.repayments)
+
+def portfolio_status_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return I.portfolio_status_by_quarter(t.loans, t.repayments)
+
+def user_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return I.user_activity_profile(t.users, t.loans, t.repayments, t.account_transactions, t.support_tickets)
+
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return I.rfm_scores(t.users, t.account_transactions)
+
+def approx_monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return I.approx_monthly_active_users(t.account_transactions)
+
+def approx_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return I.approx_cohort_retention(t.account_transactions)
+
+def duplicate_user_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return K.duplicate_user_clusters(t.users)
+
 __all__ = sorted(n for n, f in list(globals().items())
                  if callable(f) and not n.startswith("_") and getattr(f, "__module__", "") == __name__)
