@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwise.plans import audit, loan_status, postings, reports, snapshots, views
+from lendwise.plans import audit, feed, loan_status, postings, reports, snapshots, views
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -20,6 +20,8 @@ def jobs() -> dict[str, Job]:
         "clean_user_contacts": snapshots.clean_user_contacts_snapshot,
         "normalize_ticket_statuses": snapshots.normalize_ticket_statuses_snapshot,
         "lending_audit_summary": audit.lending_audit_summary,
+        "ingest_repayment_feed": feed.ingest_repayment_feed,
+        "merge_repayment_feed": feed.merge_repayment_feed,
     }
     for name in reports.__all__:
         found[name] = getattr(reports, name)
