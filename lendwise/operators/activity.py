@@ -283,3 +283,21 @@ def apply_balance_adjustments(users: DataFrame, adjustments: DataFrame) -> DataF
                .when(F.col("_saw_null") == 1, F.lit(None).cast(MONEY_SUM))
                .otherwise((balance + F.col("_delta")).cast(MONEY_SUM)))
     return joined.select(*[posted.alias(c) if c == "account_balance" else F.col(c) for c in users.columns])
+
+
+def rapid_transactions(transactions: DataFrame, max_seconds: int = 120) -> DataFrame:
+    """Transactions following the same account's previous one within ``max_seconds``.
+
+    Rows are ordered by (date, id) within an account; a row is reported with
+    its predecessor's id and the whole seconds since it. Rows without an
+    account or a date are left out: they can never be within reach.
+    """
+    txns = distinct_transactions(transactions).where(
+        F.col("user_id").isNotNull() & F.col("transaction_date").isNotNull())
+    prev = with_previous(txns, ["user_id"], ["transaction_date", "transaction_id"],
+                         ["transaction_date", "transaction_id"], F.to_date("transaction_date"))
+    seconds = F.timestamp_diff("SECOND", F.col("prev_transaction_date"), F.col("transaction_date"))
+    return (prev.where(F.col("prev_transaction_date").isNotNull() & (seconds < max_seconds))
+            .select("user_id", "transaction_id", "transaction_date",
+                    F.col("prev_transaction_id").alias("prev_transaction_id"),
+                    seconds.cast("bigint").alias("seconds_since_prev")))

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from lendwise.plans import audit, feed, loan_status, postings, reports, snapshots, views
+from lendwise.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -22,6 +23,10 @@ def jobs() -> dict[str, Job]:
         "lending_audit_summary": audit.lending_audit_summary,
         "ingest_repayment_feed": feed.ingest_repayment_feed,
         "merge_repayment_feed": feed.merge_repayment_feed,
+        "stream_repayment_feed": streams.stream_repayment_feed,
+        "stream_same_day_transactions": streams.stream_same_day_transactions,
+        "stream_monthly_transaction_counts": streams.stream_monthly_transaction_counts,
+        "stream_rapid_transactions": streams.stream_rapid_transactions,
     }
     for name in reports.__all__:
         found[name] = getattr(reports, name)
