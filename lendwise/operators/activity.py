@@ -83,7 +83,7 @@ def monthly_activity_rank(transactions: DataFrame, as_of=DEFAULT_AS_OF, months_a
         (F.col("transaction_date") >= F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz"))
         & (F.col("transaction_date") < F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz")))
     counts = in_month.groupBy("user_id").agg(F.count(F.lit(1)).alias("transaction_count"))
-    ranked = with_rank(counts, "transaction_count", "rank_users", descending=True, dense=False)
+    ranked = with_rank(counts, "transaction_count", "rank_users", descending=True, dense=False, bounded=True)
     return ranked.select("user_id", "transaction_count", F.lit(start.strftime("%Y-%m")).alias("month"),
                          "rank_users")
 

@@ -3,9 +3,11 @@
 ``rank() OVER (ORDER BY v)`` with no partition sends every row to one task.
 Here a rank is computed as "1 plus the weight of all better values":
 
-1. rows are grouped by value (partial aggregation on the map side);
+1. rows are grouped by value (partial aggregation on the map side), which
+   leaves one row per distinct value;
 2. the distinct values are cut into at most ``buckets`` value ranges at
-   approximate quantiles, taken from a one-row aggregate;
+   approximate quantiles, taken from a one-row aggregate; each value finds
+   its range by a binary search over the borders;
 3. the total weight of every range is summed; the ranges form a table of
    at most ``buckets`` rows, whose running sum fits one small task;
 4. inside each range a window adds the weight of the better values of the
@@ -13,47 +15,79 @@ Here a rank is computed as "1 plus the weight of all better values":
 
 Only step 3 is global and its input is bounded by ``buckets``; the other
 steps are spread over all tasks. Ranks are exact: quantiles only choose
-the range borders, and values equal to each other always share a range.
+the range borders, and equal values always share a range.
+
+When the ranked value is a count of rows (``bounded=True``), the distinct
+values are at most ``sqrt(2 * rows)`` (distinct counts c1 < c2 < ... sum
+to at most the row count), so step 1's table is ranked in one task
+directly: 1.4 million values for a trillion rows.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 512
 
 
+def _count_below(borders: Column, n: int, value: Column) -> Column:
+    """Number of entries of the ascending array ``borders`` (length ``n``) below ``value``.
+
+    A binary search written as a fold over ``ceil(log2(n + 1))`` steps.
+    """
+    steps = max(1, math.ceil(math.log2(n + 1)))
+    init = F.struct(F.lit(0).alias("lo"), F.lit(n).alias("hi"))
+
+    def step(acc, _):
+        lo, hi = acc["lo"], acc["hi"]
+        mid = F.floor((lo + hi) / 2).cast("int")
+        go_right = (lo < hi) & (F.element_at(borders, mid + 1) < value)
+        go_left = (lo < hi) & ~go_right
+        return F.struct(F.when(go_right, mid + 1).otherwise(lo).alias("lo"),
+                        F.when(go_left, mid).otherwise(hi).alias("hi"))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step)["lo"]
+
+
 def value_ranks(df: DataFrame, value: str, descending: bool = True, dense: bool = False,
-                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                buckets: int = DEFAULT_BUCKETS, bounded: bool = False) -> DataFrame:
     """Distinct values of ``value`` with their rank, as columns (value, ``_rank``).
 
     ``dense=False`` gives ``rank()``: 1 plus the number of rows with a
     better value. ``dense=True`` gives ``dense_rank()``: 1 plus the number
     of distinct better values. NULL ranks after every other value.
+    ``bounded=True`` asserts that ``value`` is a row count (see module).
     """
-    counted = (df.groupBy(value).agg(F.count(F.lit(1)).alias("_w")))
+    counted = df.groupBy(value).agg(F.count(F.lit(1)).alias("_w"))
     if dense:
         counted = counted.withColumn("_w", F.lit(1).cast("bigint"))
     present = counted.where(F.col(value).isNotNull())
-    fractions = [i / buckets for i in range(1, buckets)]
-    borders = present.agg(F.percentile_approx(F.col(value), fractions, 10 * buckets).alias("_borders"))
     v = F.col(value)
-    placed = (present.crossJoin(F.broadcast(borders))
-              .withColumn("_bucket", F.size(F.filter("_borders", lambda b: b < v)))
-              .drop("_borders"))
-    bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
-    totals = (placed.groupBy("_bucket").agg(F.sum("_w").alias("_bw"))
-              .withColumn("_before", F.coalesce(
-                  F.sum("_bw").over(Window.orderBy(bucket_order)
-                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-              .drop("_bw"))
     value_order = v.desc() if descending else v.asc()
-    inside = Window.partitionBy("_bucket").orderBy(value_order).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (placed.join(F.broadcast(totals), "_bucket")
-              .withColumn("_rank", (F.lit(1) + F.col("_before")
-                                    + F.coalesce(F.sum("_w").over(inside), F.lit(0))).cast("bigint"))
-              .select(value, "_rank"))
+    if bounded:
+        before = Window.orderBy(value_order).rowsBetween(Window.unboundedPreceding, -1)
+        ranked = present.select(value, (F.lit(1) + F.coalesce(F.sum("_w").over(before), F.lit(0)))
+                                .cast("bigint").alias("_rank"))
+    else:
+        fractions = [i / buckets for i in range(1, buckets)]
+        borders = present.agg(F.percentile_approx(v, fractions, 10 * buckets).alias("_borders"))
+        placed = (present.crossJoin(F.broadcast(borders))
+                  .withColumn("_bucket", _count_below(F.col("_borders"), len(fractions), v))
+                  .drop("_borders"))
+        bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
+        totals = (placed.groupBy("_bucket").agg(F.sum("_w").alias("_bw"))
+                  .withColumn("_before", F.coalesce(
+                      F.sum("_bw").over(Window.orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)),
+                      F.lit(0)))
+                  .drop("_bw"))
+        inside = Window.partitionBy("_bucket").orderBy(value_order).rowsBetween(Window.unboundedPreceding, -1)
+        ranked = (placed.join(F.broadcast(totals), "_bucket")
+                  .withColumn("_rank", (F.lit(1) + F.col("_before")
+                                        + F.coalesce(F.sum("_w").over(inside), F.lit(0))).cast("bigint"))
+                  .select(value, "_rank"))
     nulls = (counted.where(F.col(value).isNull()).select(value)
              .crossJoin(present.agg(F.coalesce(F.sum("_w"), F.lit(0)).alias("_n")))
              .select(value, (F.col("_n") + 1).cast("bigint").alias("_rank")))
@@ -61,13 +95,13 @@ def value_ranks(df: DataFrame, value: str, descending: bool = True, dense: bool
 
 
 def with_rank(df: DataFrame, value: str, rank_col: str, descending: bool = True, dense: bool = False,
-              buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """``df`` with ``rank_col`` holding the (dense) rank of ``value`` over all rows."""
-    ranks = value_ranks(df, value, descending, dense, buckets).withColumnRenamed(value, "_rank_value")
+              buckets: int = DEFAULT_BUCKETS, bounded: bool = False) -> DataFrame:
+    """``df`` with ``rank_col`` holding the (dense) rank of ``value`` over all rows.
+
+    The value table is joined back null-safely; it has one row per
+    distinct value, and adaptive execution broadcasts it when its measured
+    size is small.
+    """
+    ranks = value_ranks(df, value, descending, dense, buckets, bounded).withColumnRenamed(value, "_rank_value")
     joined = df.join(ranks, df[value].eqNullSafe(ranks["_rank_value"]), "inner")
     return joined.drop("_rank_value").withColumnRenamed("_rank", rank_col)
-
-
-def count_better(value_col: Column) -> Column:
-    """Helper for scores: ``rank - 1`` is the number of rows with a better value."""
-    return value_col - F.lit(1)

@@ -60,7 +60,7 @@ def ticket_rank(users: DataFrame, tickets: DataFrame) -> DataFrame:
     counts = _ticket_counts(distinct_tickets(tickets).where(F.col("user_id").isNotNull()))
     known = counts.join(users.select("user_id", "first_name", "last_name"), "user_id").withColumnRenamed(
         "_n", "total_tickets")
-    ranked = with_rank(known, "total_tickets", "ticket_rank", descending=True, dense=True)
+    ranked = with_rank(known, "total_tickets", "ticket_rank", descending=True, dense=True, bounded=True)
     return ranked.select("user_id", full_name().alias("full_name"), "total_tickets", "ticket_rank")
 
 
@@ -71,7 +71,7 @@ def top_ticket_submitters(users: DataFrame, tickets: DataFrame, max_rank: int =
     unknown submitters is missing from the result.
     """
     counts = _ticket_counts(distinct_tickets(tickets)).withColumnRenamed("_n", "ticket_count")
-    ranked = with_rank(counts, "ticket_count", "ticket_rank", descending=True, dense=True)
+    ranked = with_rank(counts, "ticket_count", "ticket_rank", descending=True, dense=True, bounded=True)
     return (ranked.where(F.col("ticket_rank") <= max_rank)
             .join(users.select("user_id", "first_name", "last_name"), "user_id")
             .select("user_id", "ticket_count", "ticket_rank", "first_name", "last_name"))
