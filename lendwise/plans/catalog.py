@@ -23,6 +23,7 @@ def jobs() -> dict[str, Job]:
         "lending_audit_summary": audit.lending_audit_summary,
         "ingest_repayment_feed": feed.ingest_repayment_feed,
         "merge_repayment_feed": feed.merge_repayment_feed,
+        "feed_quarantine": feed.feed_quarantine,
         "stream_repayment_feed": streams.stream_repayment_feed,
         "stream_same_day_transactions": streams.stream_same_day_transactions,
         "stream_monthly_transaction_counts": streams.stream_monthly_transaction_counts,

@@ -62,6 +62,12 @@ def ingest_repayment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded_rows(spark, base).select(*TYPED_COLUMNS)
 
 
+def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid repayment-file lines under ``data_dir`` with the first rule each one breaks."""
+    return parse_feed_lines(LendingTables(spark, data_dir).repayment_feed).where(
+        F.col("outcome") == "quarantined").select(*QUARANTINE_COLUMNS)
+
+
 def run_merge(spark: SparkSession, repayments: DataFrame, feed_rows: DataFrame, base: str) -> str:
     """Merge typed feed rows of files not merged yet into the newest merged version.
 
