@@ -17,10 +17,11 @@ Only step 3 is global and its input is bounded by ``buckets``; the other
 steps are spread over all tasks. Ranks are exact: quantiles only choose
 the range borders, and equal values always share a range.
 
-When the ranked value is a count of rows (``bounded=True``), the distinct
-values are at most ``sqrt(2 * rows)`` (distinct counts c1 < c2 < ... sum
-to at most the row count), so step 1's table is ranked in one task
-directly: 1.4 million values for a trillion rows.
+When the ranked value has a small domain (``bounded=True``), step 1's
+table is ranked in one task directly. That holds for a count of rows (the
+distinct counts c1 < c2 < ... sum to at most the row count, so there are at
+most ``sqrt(2 * rows)`` of them: 1.4 million for a trillion rows) and for a
+number of days within the data's calendar span.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ def value_ranks(df: DataFrame, value: str, descending: bool = True, dense: bool
     ``dense=False`` gives ``rank()``: 1 plus the number of rows with a
     better value. ``dense=True`` gives ``dense_rank()``: 1 plus the number
     of distinct better values. NULL ranks after every other value.
-    ``bounded=True`` asserts that ``value`` is a row count (see module).
+    ``bounded=True`` asserts that ``value`` has a small domain (see module).
     """
     counted = df.groupBy(value).agg(F.count(F.lit(1)).alias("_w"))
     if dense:
