@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendwise.functions import (as_date, ci_equals, day_label, days_between, double_ratio, full_name, month_label,
+from lendwise.functions import (as_date, as_timestamp, ci_equals, day_label, days_between, double_ratio, full_name, month_label,
                                 months_before_midnight, rounded_mean)
 from lendwise.operators.expand import replicate_rows
 from lendwise.operators.ledger import distinct_loans
@@ -80,8 +80,8 @@ def monthly_activity_rank(transactions: DataFrame, as_of=DEFAULT_AS_OF, months_a
     start = _month_start(as_of, months_ago)
     end = _month_start(start, -1)
     in_month = distinct_transactions(transactions).where(
-        (F.col("transaction_date") >= F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz"))
-        & (F.col("transaction_date") < F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz")))
+        (F.col("transaction_date") >= as_timestamp(dt.datetime.combine(start, dt.time())))
+        & (F.col("transaction_date") < as_timestamp(dt.datetime.combine(end, dt.time()))))
     counts = in_month.groupBy("user_id").agg(F.count(F.lit(1)).alias("transaction_count"))
     ranked = with_rank(counts, "transaction_count", "rank_users", descending=True, dense=False, bounded=True)
     return ranked.select("user_id", "transaction_count", F.lit(start.strftime("%Y-%m")).alias("month"),
@@ -170,7 +170,7 @@ def recent_active_users(transactions: DataFrame, loans: DataFrame, repayments: D
                         months: int = 3) -> DataFrame:
     """Users with both a recent transaction and a recent instalment on one of their loans."""
     txns, owned = _recent_sides(transactions, loans, repayments, as_of, months)
-    return owned.select("user_id").distinct().join(txns.select("user_id"), "user_id", "left_semi")
+    return owned.select("user_id").distinct().join(txns.select("user_id").distinct(), "user_id", "left_semi")
 
 
 def avg_transaction_rank(transactions: DataFrame) -> DataFrame:

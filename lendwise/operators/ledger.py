@@ -18,9 +18,11 @@ def distinct_loans(loans: DataFrame) -> DataFrame:
     """Loans with exact repeated rows counted once.
 
     Every remaining row is a loan, so one ``loan_id`` can still appear on
-    several rows when its amount or borrower differs.
+    several rows when its amount or borrower differs. Rows are hashed by
+    ``loan_id`` first: that partitioning satisfies the de-duplication and is
+    reused by the joins on ``loan_id`` that follow, saving one shuffle.
     """
-    return loans.dropDuplicates()
+    return loans.repartition("loan_id").dropDuplicates()
 
 
 def repayment_totals(repayments: DataFrame) -> DataFrame:

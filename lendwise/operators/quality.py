@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lendwise.functions import as_timestamp
+
 DEFAULT_NOW = dt.datetime(2025, 5, 1, 0, 0, 0)
 
 SCHEMA_LISTING = T.StructType([
@@ -58,7 +60,7 @@ def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
 
 def future_dated(df: DataFrame, col: str, now=DEFAULT_NOW) -> DataFrame:
     """Rows stamped strictly after ``now``."""
-    return df.where(F.col(col) > F.lit(now).cast("timestamp_ntz"))
+    return df.where(F.col(col) > as_timestamp(now))
 
 
 def _flag_counts(flags: dict[str, object]) -> list:
@@ -79,7 +81,7 @@ def audit_flags(df: DataFrame, users: DataFrame | None, id_col: str, now=DEFAULT
         out = out.withColumn("chk_nonpositive_amount", F.coalesce(F.col("amount") <= 0, F.lit(False)))
     if dated:
         out = out.withColumn("chk_future_dated",
-                             F.coalesce(F.col(dated) > F.lit(now).cast("timestamp_ntz"), F.lit(False)))
+                             F.coalesce(F.col(dated) > as_timestamp(now), F.lit(False)))
     if blank:
         out = out.withColumn("chk_blank_issue", F.col(blank).isNull() | (F.col(blank) == ""))
     return out

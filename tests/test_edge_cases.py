@@ -187,3 +187,20 @@ def test_delinquency_trend_counts_started_loans(book):
     trend = insights.monthly_delinquency_trend(ln, rp, "2023-01", "2023-03").collect()
     by = {(r["month"], r["repayment_status"]): r["loans"] for r in trend}
     assert by[("2023-01", "Unpaid")] == 4 and by[("2023-03", "Repaid")] == 2
+
+
+def test_cleaning_steps_compose_and_are_idempotent(spark):
+    # Made-up contact data for the test.
+    users = spark.createDataFrame([(1, "A", "B", None, "2025550100", None, "9 Elm Rd, Town, ZZ 12345", None, None),
+                                   (2, "A", "B", None, "n/a", None, "Unknown", None, None)], USERS)
+    once = cleaning.format_phones(users)
+    assert [r["phone"] for r in once.orderBy("user_id").collect()] == ["202-555-0100", "n/a"]
+    assert [tuple(r) for r in cleaning.format_phones(once).collect()] == [tuple(r) for r in once.collect()]
+    stepwise = cleaning.strip_address_suffix(cleaning.extract_zip_codes(cleaning.add_contact_columns(users)))
+    direct = cleaning.clean_user_contacts(users)
+    assert sorted((r["user_id"], r["address"], r["zip_code"]) for r in stepwise.collect()) == \
+        sorted((r["user_id"], r["address"], r["zip_code"]) for r in direct.collect())
+    tickets = spark.createDataFrame([(1, 1, "x", "pending ", None), (2, 1, "x", "", None), (3, 1, "x", None, None)],
+                                    TICKETS)
+    twice = cleaning.normalize_ticket_status(cleaning.normalize_ticket_status(tickets))
+    assert [r["status"] for r in twice.orderBy("ticket_id").collect()] == ["Pending ", "", None]
