@@ -129,10 +129,9 @@ def high_balance_users(users: DataFrame, factor: int = 2) -> DataFrame:
     The mean is exact: ``balance > factor * sum / n`` is tested as
     ``balance * n > factor * sum`` in decimals, with no rounding.
     """
-    stats = users.agg(F.sum("account_balance").alias("_s"), F.count("account_balance").alias("_n"))
-    return (users.crossJoin(F.broadcast(stats))
-            .where((F.col("_n") > 0) & (F.col("account_balance") * F.col("_n") > F.lit(factor) * F.col("_s")))
-            .select(*users.columns))
+    total = users.agg(F.sum("account_balance")).scalar()
+    n = users.agg(F.count("account_balance")).scalar()
+    return users.where((n > 0) & (F.col("account_balance") * n > F.lit(factor) * total))
 
 
 def _recent_sides(transactions: DataFrame, loans: DataFrame, repayments: DataFrame, as_of, months: int):

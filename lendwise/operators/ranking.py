@@ -74,8 +74,9 @@ def value_ranks(df: DataFrame, value: str, descending: bool = True, dense: bool
                                 .cast("bigint").alias("_rank"))
     else:
         fractions = [i / buckets for i in range(1, buckets)]
-        borders = present.agg(F.percentile_approx(v, fractions, 10 * buckets).alias("_borders"))
-        placed = (present.crossJoin(F.broadcast(borders))
+        # One array of bucket - 1 borders, computed once and shipped to every task.
+        borders = present.agg(F.percentile_approx(v, fractions, 10 * buckets)).scalar()
+        placed = (present.withColumn("_borders", borders)
                   .withColumn("_bucket", _count_below(F.col("_borders"), len(fractions), v))
                   .drop("_borders"))
         bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
@@ -89,9 +90,8 @@ def value_ranks(df: DataFrame, value: str, descending: bool = True, dense: bool
                   .withColumn("_rank", (F.lit(1) + F.col("_before")
                                         + F.coalesce(F.sum("_w").over(inside), F.lit(0))).cast("bigint"))
                   .select(value, "_rank"))
-    nulls = (counted.where(F.col(value).isNull()).select(value)
-             .crossJoin(present.agg(F.coalesce(F.sum("_w"), F.lit(0)).alias("_n")))
-             .select(value, (F.col("_n") + 1).cast("bigint").alias("_rank")))
+    ranked_rows = present.agg(F.coalesce(F.sum("_w"), F.lit(0))).scalar()
+    nulls = counted.where(F.col(value).isNull()).select(value, (ranked_rows + 1).cast("bigint").alias("_rank"))
     return ranked.unionByName(nulls)
 
 

@@ -45,8 +45,9 @@ def ticket_coverage(users: DataFrame, tickets: DataFrame, corrected: bool = Fals
         F.count_distinct(F.when(F.col("_n") > 0, F.col("user_id"))).alias("users_with_tickets"),
         F.sum(F.greatest(F.coalesce(F.col("_n"), F.lit(0)), F.lit(1))).alias("_pairs"))
     if corrected:
-        agg = known.agg(F.count(F.lit(1)).alias("total_users")).crossJoin(
-            known.join(counts, "user_id", "left_semi").agg(F.count(F.lit(1)).alias("users_with_tickets")))
+        # counts has one row per user, so the left join keeps one row per known user.
+        agg = known.join(counts, "user_id", "left").agg(F.count(F.lit(1)).alias("total_users"),
+                                                        F.count("_n").alias("users_with_tickets"))
         den = F.col("total_users")
     else:
         den = F.col("_pairs")
