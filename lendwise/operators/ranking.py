@@ -31,6 +31,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendwise.session import ensure_checkpoint_dir
+
 DEFAULT_BUCKETS = 512
 
 
@@ -61,6 +63,8 @@ def value_ranks(df: DataFrame, value: str, descending: bool = True, dense: bool
     better value. ``dense=True`` gives ``dense_rank()``: 1 plus the number
     of distinct better values. NULL ranks after every other value.
     ``bounded=True`` asserts that ``value`` has a small domain (see module).
+    The value table is read four times (borders, range totals, ranks, NULL
+    rank), so ``df`` should be a stored table or a cheap plan over one.
     """
     counted = df.groupBy(value).agg(F.count(F.lit(1)).alias("_w"))
     if dense:
@@ -101,8 +105,12 @@ def with_rank(df: DataFrame, value: str, rank_col: str, descending: bool = True,
 
     The value table is joined back null-safely; it has one row per
     distinct value, and adaptive execution broadcasts it when its measured
-    size is small.
+    size is small. For an unbounded value ``df`` is stored once first,
+    since both the rank table and the join back read it.
     """
+    if not bounded:
+        ensure_checkpoint_dir(df.sparkSession)
+        df = df.checkpoint()
     ranks = value_ranks(df, value, descending, dense, buckets, bounded).withColumnRenamed(value, "_rank_value")
     joined = df.join(ranks, df[value].eqNullSafe(ranks["_rank_value"]), "inner")
     return joined.drop("_rank_value").withColumnRenamed("_rank", rank_col)
