@@ -376,6 +376,10 @@ def monthly_delinquency_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return I.monthly_delinquency_trend(t.loans, t.repayments)
 
+def loan_aging_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return I.loan_aging(t.loans, t.repayments)
+
 def portfolio_status_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return I.portfolio_status_by_quarter(t.loans, t.repayments)
