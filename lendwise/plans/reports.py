@@ -380,6 +380,10 @@ def loan_aging_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return I.loan_aging(t.loans, t.repayments)
 
+def cohort_loan_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return I.vintage_curve(t.loans, t.repayments)
+
 def portfolio_status_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return I.portfolio_status_by_quarter(t.loans, t.repayments)
