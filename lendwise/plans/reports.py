@@ -384,6 +384,10 @@ def cohort_loan_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return I.vintage_curve(t.loans, t.repayments)
 
+def borrower_exposure_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return I.borrower_exposure(t.loans, t.repayments)
+
 def portfolio_status_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return I.portfolio_status_by_quarter(t.loans, t.repayments)
