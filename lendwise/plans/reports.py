@@ -388,6 +388,10 @@ def borrower_exposure_concentration(spark: SparkSession, data_dir: str) -> DataF
     t = _t(spark, data_dir)
     return I.borrower_exposure(t.loans, t.repayments)
 
+def repayment_schedule_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return I.schedule_adherence(t.loans, t.repayments)
+
 def portfolio_status_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return I.portfolio_status_by_quarter(t.loans, t.repayments)
