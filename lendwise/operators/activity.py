@@ -129,9 +129,12 @@ def high_balance_users(users: DataFrame, factor: int = 2) -> DataFrame:
     The mean is exact: ``balance > factor * sum / n`` is tested as
     ``balance * n > factor * sum`` in decimals, with no rounding.
     """
-    total = users.agg(F.sum("account_balance")).scalar()
-    n = users.agg(F.count("account_balance")).scalar()
-    return users.where((n > 0) & (F.col("account_balance") * n > F.lit(factor) * total))
+    # Sum and count in one scalar aggregate, bound to a column once so it runs once.
+    stats = users.agg(F.struct(F.sum("account_balance").alias("s"), F.count("account_balance").alias("n"))).scalar()
+    n, total = F.col("_stats.n"), F.col("_stats.s")
+    return (users.withColumn("_stats", stats)
+            .where((n > 0) & (F.col("account_balance") * n > F.lit(factor) * total))
+            .drop("_stats"))
 
 
 def _recent_sides(transactions: DataFrame, loans: DataFrame, repayments: DataFrame, as_of, months: int):
