@@ -392,6 +392,10 @@ def repayment_schedule_adherence(spark: SparkSession, data_dir: str) -> DataFram
     t = _t(spark, data_dir)
     return I.schedule_adherence(t.loans, t.repayments)
 
+def loan_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return I.roll_rates(t.loans, t.repayments)
+
 def portfolio_status_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return I.portfolio_status_by_quarter(t.loans, t.repayments)
