@@ -14,6 +14,8 @@ from lendwise.llm.frames import stored
 STAGES = [
     ("language", stages.known_language),
     ("exact copies", stages.without_exact_copies),
+    ("near copies", stages.without_near_copies),
+    ("benchmark items", stages.without_benchmark_items),
     ("packing", stages.packed),
 ]
 

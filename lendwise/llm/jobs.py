@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.llm import exact_dedup, language_id, packing, sharding
+from lendwise.llm import decontamination, exact_dedup, language_id, masked_lm, near_dedup, packing, sharding, toxicity
 
 SHARDS = 24
 
@@ -49,3 +49,27 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(_remainder(4) == 2, F.lit(False))
     found = language_id.identify(docs, language_id.learn(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "rejected")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learned from labels of the two thirds that are not held out."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.coalesce(_remainder(3) == 1, F.lit(False))
+    scored = toxicity.score(docs, toxicity.learn(docs.where(~held_out), labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def pseudo_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How well every document reads to a network trained on all of them."""
+    docs = _table(spark, folder, "documents")
+    return masked_lm.score(docs, masked_lm.train(docs))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies that every document belongs to, and which one stays."""
+    return near_dedup.near_duplicates(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item."""
+    return decontamination.contained_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwise.llm import exact_dedup, jobs, language_id, packing
+from lendwise.llm import decontamination, exact_dedup, jobs, language_id, near_dedup, packing
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -17,6 +17,16 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return exact_dedup.without_exact_duplicates(docs, prefer_longest=True)
 
 
+def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each class of near copies."""
+    return near_dedup.without_near_duplicates(docs)
+
+
+def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that contain no item of the benchmark table."""
+    return decontamination.without_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every piece of every document with its place in a training sequence."""
     return packing.pack_documents(docs, jobs.tokenizer_file())

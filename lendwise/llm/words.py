@@ -58,8 +58,9 @@ class Words:
         return mix((self._sums[end] - self._sums[self.start]) * self._inverse[self.start])
 
     def prefixes(self, size: int) -> np.ndarray:
-        """Hashes of the words' first ``size`` bytes."""
-        return self._of(np.minimum(self.end, self.start + size)) ^ np.uint64(size)
+        """Hashes of the words' first ``size`` bytes where the words go on after them, else of the words."""
+        cut = self.start + size < self.end
+        return self._of(np.where(cut, self.start + size, self.end)) ^ np.where(cut, np.uint64(size) << np.uint64(50), np.uint64(0))
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
