@@ -6,8 +6,9 @@ Texts that agree in a whole band of samples are candidates; the similarity of ca
 and texts linked by it form a class.
 
 Buckets of candidates are never paired off whole. Every member is first compared with the smallest key of its
-bucket alone; links found so far join most of a large bucket into one class, and only pairs across classes are
-left to compare.
+bucket alone, which joins most buckets into one class. What is left is compared in blocks: a task gets two bounded
+blocks of a bucket, works out all their similarities as a matrix product, and returns only as many links as it takes
+to connect them.
 """
 
 from __future__ import annotations
@@ -27,12 +28,16 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Samples per band and bands: at the similarity of 0.8 one pair in 500 shares no band, at 0.85 one in 5,000.
 ROWS, BANDS = 4, 12
+#: Candidates are read and compared in full if so many of all their samples agree; at 0.8 one pair in 50,000 has fewer.
+LEAST_AGREEING = 27
 #: Document frequencies are counted by so many bits of the shingles' hashes. The share of documents that a rare
 #: shingle's counter holds depends on the documents' length and not on their number.
 FREQUENCY_BITS = 18
 #: Large classes of near copies make their own shingles frequent. Smoothing keeps such a shingle's weight within an
 #: eighth of a rare one's, so that even copies that are a third of all documents stay similar.
 SMOOTHING, LEAST_SHARE = 100.0, 0.01
+#: Members of a bucket in a block.
+BLOCK = 512
 _DRAW_BITS = 14
 _draws: list[np.ndarray] = []
 
@@ -99,7 +104,7 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def _signed(texts: DataFrame, idf) -> DataFrame:
-    """Each text's key (equal for equal shingles and counts, NULL without a word) and its bands' hashes."""
+    """Each text's key (equal for equal shingles and counts, NULL without a word), total weight, a byte of each sample and its bands' hashes."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             doc, key, weight = weighted_shingles(batch.column("text"), idf.value)
@@ -111,7 +116,9 @@ def _signed(texts: DataFrame, idf) -> DataFrame:
                 count = np.round(weight * 1024).astype(np.uint64)
                 for i, h in enumerate((mix(key + count), mix(key ^ mix(count + np.uint64(1))))):
                     whole[filled, i] = np.add.reduceat(h, first)
-            bands = samples(doc, key, weight, n).view(np.uint32).astype(np.uint64).reshape(n, BANDS, ROWS)
+            drawn = samples(doc, key, weight, n).view(np.uint32).astype(np.uint64)
+            sketch = (mix(drawn) >> np.uint64(56)).astype(np.uint8)
+            bands = drawn.reshape(n, BANDS, ROWS)
             band = np.zeros((n, BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
             for i in range(ROWS):
                 band = mix(band * np.uint64(0x9E3779B97F4A7C15) + bands[:, :, i])
@@ -119,14 +126,31 @@ def _signed(texts: DataFrame, idf) -> DataFrame:
             empty[filled] = False
             keys = [None if e else w.tobytes() for e, w in zip(empty, whole)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(keys, pa.binary()),
+                [batch.column("row"), pa.array(keys, pa.binary()), pa.array(np.bincount(doc, weight, minlength=n)),
+                 pa.array([x.tobytes() for x in sketch], pa.binary()),
                  pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * BANDS, pa.int32()), pa.array(band.ravel().view(np.int64)))],
-                names=["row", "key", "bands"])
+                names=["row", "key", "total", "sketch", "bands"])
 
-    schema = T.StructType([texts.schema["row"], T.StructField("key", T.BinaryType()), T.StructField("bands", T.ArrayType(T.LongType()))])
+    schema = T.StructType([texts.schema["row"], T.StructField("key", T.BinaryType()), T.StructField("total", T.DoubleType()),
+                           T.StructField("sketch", T.BinaryType()), T.StructField("bands", T.ArrayType(T.LongType()))])
     return map_batches(texts, sign, schema)
 
 
+def _size_allows(a: str, b: str) -> Column:
+    """Similar texts have similar total weights."""
+    return F.least(a, b) >= F.greatest(a, b) * (SIMILARITY - 1e-6)
+
+
+def _likely(pairs: DataFrame) -> DataFrame:
+    """The distinct (a, b) of ``pairs`` of which enough samples agree."""
+    def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, ROWS * BANDS) for c in ("sketch_a", "sketch_b"))
+            yield batch.select(["a", "b"]).filter(pa.array((one == two).sum(1) >= LEAST_AGREEING))
+
+    return map_batches(pairs, agree, "a binary, b binary").distinct()
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, idf) -> DataFrame:
     """The ``pairs`` (a, b) of keys whose texts' weighted Jaccard similarity reaches SIMILARITY."""
     left = texts.select(F.col("key").alias("a"), F.col("text").alias("text"))
@@ -167,30 +191,81 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _buckets(distinct: DataFrame) -> DataFrame:
-    """(key, bucket, head, size): the members of every band that several keys agree in, and their smallest key."""
-    members = distinct.select("key", F.posexplode("bands").alias("band", "value")).select("key", F.xxhash64("band", "value").alias("bucket"))
-    heads = members.groupBy("bucket").agg(F.min("key").alias("head"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    return stored(members.join(heads, "bucket").select("key", "bucket", "head", "size"), "buckets")
-
-
-def _classes(buckets: DataFrame, texts: DataFrame, idf) -> DataFrame:
-    """(key, class) of every key that is similar to another one."""
-    first = buckets.where("key != head").select(F.col("head").alias("a"), F.col("key").alias("b")).distinct()
-    links = stored(_similar(first, texts, idf), "links")
-
-    # What is left to compare: pairs of a bucket in different classes, neither of them its head.
-    known = components(links)
-    members = buckets.where("size > 2 AND key != head").join(known, "key", "left").select("bucket", "key", F.coalesce("class", "key").alias("class"))
-    members = stored(members, "members")
-    main = (members.groupBy("bucket", "class").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket")
-            .agg(F.max_by("class", F.struct("n", "class")).alias("main"), F.count(F.lit(1)).alias("classes")).where("classes > 1"))
-    members = members.join(main, "bucket")
-    outside = members.where("class != main").select("bucket", F.col("key").alias("a"), F.col("class").alias("class_a"))
-    anyone = members.select("bucket", F.col("key").alias("b"), F.col("class").alias("class_b"), (F.col("class") == F.col("main")).alias("in_main"))
-    second = (outside.join(anyone, "bucket").where("class_a != class_b AND (in_main OR a < b)")
-              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(first, ["a", "b"], "left_anti"))
-    more = stored(_similar(second, texts, idf), "more_links")
-    return known if more.isEmpty() else components(links.unionByName(more))
+    """The members (key, total, sketch) of every bucket that several keys share, with its smallest key as head."""
+    members = (distinct.select("key", "total", "sketch", F.posexplode("bands").alias("band", "value"))
+               .select(F.xxhash64("band", "value").alias("bucket"), "key", "total", "sketch"))
+    heads = members.groupBy("bucket").agg(F.min(F.struct("key", "total", "sketch")).alias("head"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    return stored(members.join(heads, "bucket"), "buckets")
+
+
+def _first_pairs(buckets: DataFrame) -> DataFrame:
+    """Every member with the head of its bucket, where they may be similar."""
+    return stored(_likely(buckets.where(F.col("key") != F.col("head.key")).where(_size_allows("total", "head.total"))
+                          .select(F.col("head.key").alias("a"), F.col("key").alias("b"), F.col("head.sketch").alias("sketch_a"),
+                                  F.col("sketch").alias("sketch_b"))), "first_pairs")
+
+
+def _similarities(texts: pa.Array, idf: np.ndarray) -> np.ndarray:
+    """Which pairs of ``texts`` are similar, as a matrix.
+
+    The n-th occurrence of a shingle is an element of its own, which makes the weighted similarity that of plain sets.
+    """
+    key, doc = shingles(Words(texts), SHINGLE_WORDS)
+    order = np.lexsort((key, doc))
+    key, doc = key[order], doc[order]
+    weight = idf[(key >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)].astype(np.float64)
+    place = np.arange(len(key))
+    new = np.ones(len(key), bool)
+    new[1:] = (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])
+    occurrence = place - np.maximum.accumulate(np.where(new, place, 0))
+    n = len(texts)
+    total = np.bincount(doc, weight, minlength=n)
+    _, column, held = np.unique(mix(key + mix(occurrence.astype(np.uint64))), return_inverse=True, return_counts=True)
+    several = held[column] > 1
+    _, column = np.unique(column[several], return_inverse=True)
+    doc, root = doc[several], np.sqrt(weight[several])
+    order = np.argsort(column, kind="stable")
+    column, doc, root = column[order], doc[order], root[order]
+    common = np.zeros((n, n))
+    width = 2048
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        part = slice(*np.searchsorted(column, (at, at + width)))
+        matrix = np.zeros((n, width), np.float32)
+        matrix[doc[part], column[part] - at] = root[part]
+        common += matrix @ matrix.T
+    return common >= (SIMILARITY - 1e-6) * (total[:, None] + total - common)
+
+
+def _connect(alike: np.ndarray) -> list[tuple[int, int]]:
+    """Fewest links that connect what the symmetric matrix ``alike`` connects."""
+    left, links = np.ones(len(alike), bool), []
+    for start in range(len(alike)):
+        if left[start]:
+            left[start], front = False, np.array([start])
+            while len(front):
+                front = np.flatnonzero(alike[front].any(0) & left)
+                left[front] = False
+                links.extend((start, int(x)) for x in front)
+    return links
+
+
+def _links_in_blocks(buckets: DataFrame, classes: DataFrame, texts: DataFrame, idf) -> DataFrame:
+    """Links (a, b) that connect all similar members of every bucket which ``classes`` have not made one class."""
+    members = buckets.where("size > 2").select("bucket", "key", "size").join(classes, "key", "left")
+    members = stored(members.withColumn("class", F.coalesce("class", "key")), "members")
+    several = members.groupBy("bucket", "class").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket").agg(F.count(F.lit(1)).alias("classes"))
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    dealt = (members.join(several.where("classes > 1"), "bucket")
+             .select("bucket", "key", F.pmod(F.xxhash64("key"), blocks).cast("int").alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+             .select("bucket", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+
+    def link(rows: pa.Table) -> pa.Table:
+        keys = rows.column("key").to_pylist()
+        pairs = _connect(_similarities(rows.column("text").combine_chunks(), idf.value))
+        return pa.table({"a": pa.array([keys[a] for a, _ in pairs], pa.binary()), "b": pa.array([keys[b] for _, b in pairs], pa.binary())})
+
+    wanted = texts.join(members.select("key").distinct(), "key", "left_semi")
+    return dealt.join(wanted, "key").groupBy("bucket", "i", "j").applyInArrow(link, "a binary, b binary").distinct()
 
 
 def _row(id_col: str, text_col: str) -> Column:
@@ -205,12 +280,17 @@ def _classified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     idf = docs.sparkSession.sparkContext.broadcast(inverse_frequencies(texts))
     signed = stored(_signed(texts, idf), "signed")
     distinct = stored(signed.where("key IS NOT NULL").groupBy("key").agg(
-        F.min("row").alias("row"), F.min_by("bands", "row").alias("bands"), F.count(F.lit(1)).alias("n")), "distinct")
+        F.min("row").alias("row"), F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in ("total", "sketch", "bands")]), "distinct")
     buckets = _buckets(distinct)
-    # Texts are read again only where keys share a bucket.
-    crowded = distinct.join(buckets.select("key").distinct(), "key").select("key", "row")
+
+    # Texts are read again only where several keys share a bucket.
+    crowded = buckets.select("key").distinct().join(distinct, "key").select("key", "row")
     wanted = stored(texts.join(crowded, "row").select("key", "text").dropDuplicates(["key"]), "texts")
-    classes = _classes(buckets, wanted, idf)
+    links = stored(_similar(_first_pairs(buckets), wanted, idf), "links")
+    classes = components(links)
+    more = stored(_links_in_blocks(buckets, classes, wanted, idf), "links")
+    if not more.isEmpty():
+        classes = components(links.unionByName(more))
     keyed = distinct.join(classes, "key", "left").select("key", "row", "n", F.coalesce("class", "key").alias("class"))
     firsts = keyed.groupBy("class").agg(F.min("row").alias("first"), F.sum("n").alias("size"))
     keyed = stored(keyed.join(firsts, "class").select("key", "first", "size"), "keyed")
