@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.llm import decontamination, exact_dedup, language_id, masked_lm, near_dedup, packing, sharding, toxicity
+from lendwise.llm import decontamination, exact_dedup, language_id, main_text, masked_lm, near_dedup, packing, sharding, toxicity
 
 SHARDS = 24
 
@@ -73,3 +73,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item."""
     return decontamination.contained_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.main_texts(_table(spark, folder, "pages").select("page_id", "url", "html"))
