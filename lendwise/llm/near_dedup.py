@@ -251,21 +251,37 @@ def _connect(alike: np.ndarray) -> list[tuple[int, int]]:
 
 def _links_in_blocks(buckets: DataFrame, classes: DataFrame, texts: DataFrame, idf) -> DataFrame:
     """Links (a, b) that connect all similar members of every bucket which ``classes`` have not made one class."""
-    members = buckets.where("size > 2").select("bucket", "key", "size").join(classes, "key", "left")
+    members = buckets.where("size > 2").select("bucket", "key", "total", "sketch", "size").join(classes, "key", "left")
     members = stored(members.withColumn("class", F.coalesce("class", "key")), "members")
-    several = members.groupBy("bucket", "class").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket").agg(F.count(F.lit(1)).alias("classes"))
+    # Several bands often gather the same keys, which then need comparing only once.
+    groups = (members.groupBy("bucket", "class").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("key").cast("decimal(20)")).alias("of"))
+              .groupBy("bucket").agg(F.count(F.lit(1)).alias("classes"), F.sum("n").alias("n"), F.sum("of").alias("of")).where("classes > 1"))
+    chosen = groups.groupBy("n", "of").agg(F.min("bucket").alias("bucket")).select("bucket")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    dealt = (members.join(several.where("classes > 1"), "bucket")
-             .select("bucket", "key", F.pmod(F.xxhash64("key"), blocks).cast("int").alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-             .select("bucket", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    dealt = (members.join(chosen, "bucket")
+             .select("bucket", "key", "total", "sketch", "class", F.pmod(F.xxhash64("key"), blocks).cast("int").alias("own"),
+                     F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+             .select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "key", "total", "sketch", "class"))
+
+    def promising(rows: pa.Table) -> pa.Table:
+        """Members that may be similar to one of another class, as their sketches and total weights tell."""
+        sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(-1, ROWS * BANDS)
+        agreeing = np.zeros((len(sketch), len(sketch)), np.uint8)
+        for column in sketch.T:
+            agreeing += column[:, None] == column
+        total = rows.column("total").to_numpy()
+        _, of = np.unique(np.array(rows.column("class").to_pylist(), object), return_inverse=True)
+        may = (agreeing >= LEAST_AGREEING) & (of[:, None] != of) & (np.minimum(total[:, None], total) >= np.maximum(total[:, None], total) * (SIMILARITY - 1e-6))
+        return rows.select(["bucket", "i", "j", "key"]).filter(pa.array(may.any(1)))
+
+    likely = stored(dealt.groupBy("bucket", "i", "j").applyInArrow(promising, "bucket long, i int, j int, key binary"), "promising")
 
     def link(rows: pa.Table) -> pa.Table:
         keys = rows.column("key").to_pylist()
         pairs = _connect(_similarities(rows.column("text").combine_chunks(), idf.value))
         return pa.table({"a": pa.array([keys[a] for a, _ in pairs], pa.binary()), "b": pa.array([keys[b] for _, b in pairs], pa.binary())})
 
-    wanted = texts.join(members.select("key").distinct(), "key", "left_semi")
-    return dealt.join(wanted, "key").groupBy("bucket", "i", "j").applyInArrow(link, "a binary, b binary").distinct()
+    return likely.join(texts, "key").groupBy("bucket", "i", "j").applyInArrow(link, "a binary, b binary").distinct()
 
 
 def _row(id_col: str, text_col: str) -> Column:
