@@ -38,10 +38,13 @@ def conversations(messages: DataFrame, id_col: str = "message_id", thread_col: s
     both, so each conversation reads in reply order. A message that quotes nothing known begins one. Repeated
     identifiers within a thread count as one message, the smallest text; NULL texts are empty.
     """
-    rows = stored(messages.select(F.col(id_col).alias("message_id"), F.col(thread_col).alias("thread"), F.col(order_col).alias("sent"),
-                                  F.coalesce(text_col, F.lit("")).alias("text")).where("message_id IS NOT NULL")
-                  .groupBy("message_id").agg(F.min(F.struct("thread", "sent", "text")).alias("m")).select("message_id", "m.*"), "messages")
-    lines = rows.select("message_id", "thread", "sent", F.explode(_lines(F.col("text"))).alias("line")).select("message_id", "thread", "sent", "line.level", "line.hash").distinct()
+    # Quotes are many times the messages' own texts, so only the hashes of their lines go any further.
+    read = messages.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("message_id"), F.struct(F.col(thread_col).alias("thread"), F.col(order_col).alias("sent"),
+                                                    own_text(F.coalesce(text_col, F.lit(""))).alias("text"),
+                                                    F.array_distinct(_lines(F.coalesce(text_col, F.lit("")))).alias("lines")).alias("m"))
+    rows = stored(read.groupBy("message_id").agg(F.min("m").alias("m")).select("message_id", "m.*"), "messages")
+    lines = rows.select("message_id", "thread", "sent", F.explode("lines").alias("line")).select("message_id", "thread", "sent", "line.level", "line.hash")
     before = Window.partitionBy("thread", "hash").orderBy("sent", "message_id").rowsBetween(Window.unboundedPreceding, -1)
     wrote = F.when(F.col("level") == 0, F.struct("sent", "message_id"))
     quoted = lines.withColumn("source", F.last(wrote, ignorenulls=True).over(before)).where("level > 0 AND source.message_id != message_id")
@@ -57,5 +60,5 @@ def conversations(messages: DataFrame, id_col: str = "message_id", thread_col: s
             break
         up = up.join(over, "first", "left").select("message_id", F.coalesce("next", "first").alias("first"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
     told = rows.join(linked, "message_id").join(up, "message_id").select(
-        F.col("first").alias("conversation"), "depth", "message_id", "parent_id", "thread", own_text(F.col("text")).alias("text"))
+        F.col("first").alias("conversation"), "depth", "message_id", "parent_id", "thread", "text")
     return told.repartitionByRange("conversation", "depth", "message_id").sortWithinPartitions("conversation", "depth", "message_id")
