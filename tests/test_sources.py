@@ -41,3 +41,15 @@ def test_publish_view_is_readable_by_name(spark, small_dir):
     users = LendingTables(spark, small_dir).users
     view = publish_view(users.select("user_id"), "lendwise_user_ids")
     assert spark.table("lendwise_user_ids").count() == view.count() == users.count()
+
+
+def test_stream_reads_a_file_and_a_folder_of_parts_alike(spark, small_dir, scratch):
+    from lendwise.streaming.sources import table_stream
+    spark.read.parquet(f"{small_dir}/repayments.parquet").repartition(8).write.parquet(f"{scratch}/repayments.parquet")
+    counts = []
+    for i, folder in enumerate((small_dir, scratch)):
+        query = (table_stream(spark, folder, "repayments").writeStream.format("memory").queryName(f"repayments_{i}")
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+        counts.append(spark.table(f"repayments_{i}").count())
+    assert counts[0] == counts[1] > 0
