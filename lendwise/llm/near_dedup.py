@@ -38,7 +38,7 @@ FREQUENCY_BITS = 18
 SMOOTHING, LEAST_SHARE = 100.0, 0.01
 #: Members of a bucket in a block.
 BLOCK = 512
-_DRAW_BITS = 14
+_DRAW_BITS, _NAME_BITS = 14, 12
 _draws: list[np.ndarray] = []
 
 
@@ -68,6 +68,8 @@ def samples(doc: np.ndarray, key: np.ndarray, weight: np.ndarray, texts: int) ->
     """A row of consistent weighted samples for each text.
 
     A sample is the least value that any shingle draws; it depends only on that shingle and its quantised weight.
+    Shingles share a bounded table of draws, so a value's lowest bits name the shingle: else long texts, which hold some
+    shingle for every entry of the table, would agree without having one in common.
     """
     out = np.full((texts, ROWS * BANDS), np.inf, np.float32)
     gamma, beta, log_c, inverse = _random_draws()
@@ -77,6 +79,9 @@ def samples(doc: np.ndarray, key: np.ndarray, weight: np.ndarray, texts: int) ->
         draw = (mix(key[part]) >> np.uint64(64 - _DRAW_BITS)).astype(np.int64)
         step = np.floor(log_weight[part, None] * inverse[draw] + beta[draw])
         value = log_c[draw] - gamma[draw] * (step - beta[draw])
+        bits = value.view(np.uint32)
+        bits &= np.uint32(0xFFFFFFFF << _NAME_BITS & 0xFFFFFFFF)
+        bits |= (key[part] & np.uint64((1 << _NAME_BITS) - 1)).astype(np.uint32)[:, None]
         starts = np.flatnonzero(np.diff(doc[part], prepend=-1))
         of = doc[part][starts]
         out[of] = np.minimum(out[of], np.minimum.reduceat(value, starts, axis=0))
