@@ -197,10 +197,12 @@ def components(links: DataFrame) -> DataFrame:
 
 def _buckets(distinct: DataFrame) -> DataFrame:
     """The members (key, total, sketch) of every bucket that several keys share, with its smallest key as head."""
-    members = (distinct.select("key", "total", "sketch", F.posexplode("bands").alias("band", "value"))
-               .select(F.xxhash64("band", "value").alias("bucket"), "key", "total", "sketch"))
-    heads = members.groupBy("bucket").agg(F.min(F.struct("key", "total", "sketch")).alias("head"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    return stored(members.join(heads, "bucket"), "buckets")
+    members = distinct.select("key", F.posexplode("bands").alias("band", "value")).select(F.xxhash64("band", "value").alias("bucket"), "key")
+    known = distinct.select("key", "total", "sketch")
+    # Most buckets have one member, so sketches are looked up only for the members of the others.
+    heads = (members.groupBy("bucket").agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("size")).where("size > 1")
+             .join(known, "key").select("bucket", F.struct("key", "total", "sketch").alias("head"), "size"))
+    return stored(members.join(heads, "bucket").join(known, "key"), "buckets")
 
 
 def _first_pairs(buckets: DataFrame) -> DataFrame:
@@ -306,7 +308,7 @@ def _classified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     # Texts are read again only where several keys share a bucket.
     crowded = buckets.select("key").distinct().join(distinct, "key").select("key", "row")
-    wanted = stored(texts.join(crowded, "row").select("key", "text").dropDuplicates(["key"]), "texts")
+    wanted = stored(texts.join(crowded, "row").dropDuplicates(["row"]).select("key", "text"), "texts")
     links = stored(_similar(_first_pairs(buckets), wanted, idf), "links")
     classes = components(links)
     more = stored(_links_in_blocks(buckets, classes, wanted, idf), "links")
