@@ -63,10 +63,6 @@ def future_dated(df: DataFrame, col: str, now=DEFAULT_NOW) -> DataFrame:
     return df.where(F.col(col) > as_timestamp(now))
 
 
-def _flag_counts(flags: dict[str, object]) -> list:
-    return [F.count(F.when(cond, F.lit(1))).alias(name) for name, cond in flags.items()]
-
-
 def audit_flags(df: DataFrame, users: DataFrame | None, id_col: str, now=DEFAULT_NOW,
                 amount: bool = True, dated: str | None = None, blank: str | None = None) -> DataFrame:
     """``df`` with one boolean column per row-level check (``chk_<name>``)."""

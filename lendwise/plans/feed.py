@@ -69,27 +69,29 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_merge(spark: SparkSession, repayments: DataFrame, feed_rows: DataFrame, base: str) -> str:
-    """Merge typed feed rows of files not merged yet into the newest merged version.
+    """Merge the typed feed rows of every file seen so far into the current ``repayments``.
 
-    Writes the merged table (with provenance columns) as a new version and
-    commits it with the list of merged files; returns the current version.
+    Rows of files not seen before are added to the stored feed rows. The
+    merged table is a new version, committed with those rows and their file
+    list. Nothing is written when neither the files nor ``repayments`` have
+    changed since. Returns the path of the current version.
     """
-    current = tables.latest(spark, base, "merged")
     merged_files = _committed_paths(spark, base, "files")
     pending = feed_rows
     if merged_files:
         pending = feed_rows.join(spark.read.parquet(*merged_files), "file_name", "left_anti")
     new_files = pending.select("file_name").distinct()
-    if current and not new_files.limit(1).collect():
-        return current
-    start = spark.read.parquet(current) if current else repayments
+    mark = tables.content_mark(repayments)
+    if tables.latest(spark, base, "repayments") == mark and new_files.isEmpty():
+        return tables.latest(spark, base, "merged")
     version = tables.new_version()
-    path = f"{base}/merged/{version}"
-    merge_feed_rows(start, pending, keep_provenance=True).write.mode("errorifexists").parquet(path)
-    files_path = f"{base}/files/{version}"
-    new_files.write.mode("errorifexists").parquet(files_path)
-    tables.commit(spark, base, version, {"merged": path, "files": files_path})
-    return path
+    entries = {kind: f"{base}/{kind}/{version}" for kind in ("rows", "files", "merged")}
+    pending.write.mode("errorifexists").parquet(entries["rows"])
+    new_files.write.mode("errorifexists").parquet(entries["files"])
+    seen = spark.read.parquet(entries["rows"], *_committed_paths(spark, base, "rows"))
+    merge_feed_rows(repayments, seen).write.mode("errorifexists").parquet(entries["merged"])
+    tables.commit(spark, base, version, entries | {"repayments": mark})
+    return entries["merged"]
 
 
 def merge_repayment_feed(spark: SparkSession, data_dir: str) -> DataFrame:

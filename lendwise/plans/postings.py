@@ -13,32 +13,27 @@ from lendwise.sources.tables import table_path
 
 
 def run_post_balance_adjustments(spark: SparkSession, users: DataFrame, adjustments: DataFrame, base: str) -> str:
-    """Post every adjustment not posted before and commit a new users snapshot.
-
-    The newest committed snapshot under ``base`` (or ``users`` on the first
-    run) receives the requests whose ``adjustment_id`` is not yet in the
-    committed set of posted ids. The new snapshot and the grown id set are
-    written to fresh folders and committed together, so a rerun or a
-    restart after a stop never posts a request twice. Returns the path of
-    the snapshot that is current afterwards.
+    """Post every request accepted so far to the current ``users`` and commit the new snapshot.
+
+    Requests whose ``adjustment_id`` was not accepted before are added to
+    the stored requests, one row each, so a rerun or a restart after a stop
+    never posts a request twice. Nothing is written when neither the
+    requests nor ``users`` have changed since. Returns the path of the
+    snapshot that is current afterwards.
     """
-    current_path = tables.latest(spark, base, "users")
-    posted_path = tables.latest(spark, base, "posted")
-    current = spark.read.parquet(current_path) if current_path else users
-    posted = spark.read.parquet(posted_path) if posted_path else None
-    requests = adjustments.where(F.col("adjustment_id").isNotNull())
-    pending = requests.join(posted, "adjustment_id", "left_anti") if posted is not None else requests
-    if current_path and not pending.limit(1).collect():
-        return current_path
+    accepted = [c["path"] for c in tables.commits(spark, base) if c["kind"] == "requests"]
+    pending = adjustments.where(F.col("adjustment_id").isNotNull()).dropDuplicates(["adjustment_id"])
+    if accepted:
+        pending = pending.join(spark.read.parquet(*accepted), "adjustment_id", "left_anti")
+    mark = tables.content_mark(users)
+    if tables.latest(spark, base, "source") == mark and pending.isEmpty():
+        return tables.latest(spark, base, "users")
     version = tables.new_version()
-    snapshot = f"{base}/users/{version}"
-    apply_balance_adjustments(current, pending).write.mode("errorifexists").parquet(snapshot)
-    ids = pending.select("adjustment_id").distinct()
-    if posted is not None:
-        ids = ids.unionByName(posted).distinct()
-    posted_new = f"{base}/posted/{version}"
-    ids.write.mode("errorifexists").parquet(posted_new)
-    tables.commit(spark, base, version, {"users": snapshot, "posted": posted_new})
+    requests, snapshot = f"{base}/requests/{version}", f"{base}/users/{version}"
+    pending.write.mode("errorifexists").parquet(requests)
+    posted = spark.read.parquet(requests, *accepted)
+    apply_balance_adjustments(users, posted).write.mode("errorifexists").parquet(snapshot)
+    tables.commit(spark, base, version, {"requests": requests, "users": snapshot, "source": mark})
     return snapshot
 
 

@@ -17,6 +17,7 @@ from lendwise.operators import quality as Q
 from lendwise.operators import support as S
 from lendwise.operators import portfolio as P
 from lendwise.sources import LendingTables, preview_rows
+from lendwise.sources.tables import table_path
 
 
 
@@ -256,8 +257,9 @@ def ticket_resolution_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
-    return Q.describe_tables(spark, {"account_transactions": t.account_transactions, "support_tickets": t.support_tickets, "loans": t.loans})
+    """Columns and types as stored, read from the files' metadata."""
+    return Q.describe_tables(spark, {name: spark.read.parquet(table_path(data_dir, name))
+                                     for name in ("account_transactions", "support_tickets", "loans")})
 
 def transaction_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)

@@ -14,6 +14,7 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
@@ -56,5 +57,11 @@ def commit(spark: SparkSession, base: str, version: str, entries: dict[str, str]
     spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/_commits")
 
 
+def content_mark(df: DataFrame) -> str:
+    """A short text that changes when the rows of ``df`` do, whatever their order."""
+    row = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(20)"))).first()
+    return f"{row[0]}:{row[1]}"
+
+
 def read_or_none(spark: SparkSession, path: str | None) -> DataFrame | None:
     return spark.read.parquet(path) if path else None

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lendwise.operators import activity, feed, insights
 from lendwise.plans import feed as feed_jobs
-from lendwise.plans import postings, views
+from lendwise.plans import postings, reports, views
 from lendwise.sources import LendingTables
 from lendwise.streaming import jobs as streams
 from tests.compare import assert_same_rows
@@ -62,6 +62,38 @@ def test_posting_twice_posts_once(spark, small_dir):
     assert_same_rows(spark.read.parquet(second), rows(expected))
 
 
+def test_merge_follows_the_repayments_table(spark, small_dir, scratch):
+    t = LendingTables(spark, small_dir)
+    valid = feed.valid_feed_rows(t.repayment_feed)
+    feed_jobs.run_merge(spark, t.repayments.where("repayment_id % 2 = 0"), valid, scratch)
+    grown = feed_jobs.run_merge(spark, t.repayments, valid, scratch)
+    assert_same_rows(spark.read.parquet(grown), rows(feed.merge_feed_rows(t.repayments, valid)))
+    assert feed_jobs.run_merge(spark, t.repayments, valid, scratch) == grown
+
+
+def test_posting_follows_the_users_table(spark, small_dir, scratch):
+    t = LendingTables(spark, small_dir)
+    early = t.adjustments.where("adjustment_id % 2 = 0")
+    postings.run_post_balance_adjustments(spark, t.users.where("user_id % 2 = 0"), early, scratch)
+    grown = postings.run_post_balance_adjustments(spark, t.users, t.adjustments, scratch)
+    assert_same_rows(spark.read.parquet(grown), rows(activity.apply_balance_adjustments(t.users, t.adjustments)))
+
+
+def test_a_line_of_quotes_is_quarantined(spark):
+    # Lines made up for this test.
+    lines = [(1, "header"), (2, '"' * 100_000), (3, '7,"8",5.00,2025-05-02'), (4, '7,"8,9",5.00,2025-05-02'), (5, '7,8,5.00,"2025-05-02')]
+    table = spark.createDataFrame([("repayments_a_2025-05-03.csv", n, x) for n, x in lines], "file_name string, line_number int, line string")
+    got = {r["line_number"]: r["reason"] or r["outcome"] for r in feed.parse_feed_lines(table).collect()}
+    assert got == {1: "skipped", 2: "field_count", 3: "valid", 4: "bad_loan_id", 5: "field_count"}
+
+
+def test_stored_columns_are_listed(spark, small_dir, scratch):
+    for name in ("account_transactions", "support_tickets", "loans"):
+        LendingTables(spark, small_dir).table(name).limit(0).withColumn("branch", F.lit("a")).write.parquet(f"{scratch}/{name}.parquet")
+    listed = reports.table_schemas(spark, scratch).where("table_name = 'loans'").collect()
+    assert [r["column_name"] for r in listed][-1] == "branch" and len(listed) == 7
+
+
 def _land_in_parts(spark, src, table, parts):
     """Copy a table into a landing folder as ``parts`` files, in row order."""
     folder = fresh("lendwise-landing-")
@@ -136,5 +168,5 @@ def test_published_view_reads_current_rows(spark, small_dir):
     view = views.publish_latest_transactions_view(spark, data, name="latest_tx_test")
     before = view.count()
     t.account_transactions.write.mode("append").parquet(data + "/account_transactions.parquet")
-    after = spark.table("latest_tx_test").count()
+    after = spark.newSession().table("latest_tx_test").count()
     assert after > before
