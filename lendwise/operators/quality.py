@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,18 @@ def describe_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFr
     return spark.createDataFrame(rows, SCHEMA_LISTING)
 
 
+def column_profile(df: DataFrame, name: str) -> DataFrame:
+    """One row per column: its type, rows, NULLs, distinct values and, for texts, characters; in one scan."""
+    def profile(field: T.StructField) -> Column:
+        c = F.col(field.name)
+        text = isinstance(field.dataType, T.StringType)
+        return F.struct(
+            F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"), F.lit(field.dataType.simpleString()).alias("data_type"),
+            F.count(F.lit(1)).alias("rows"), (F.count(F.lit(1)) - F.count(c)).alias("nulls"), F.count_distinct(c).alias("distinct_values"),
+            (F.coalesce(F.sum(F.length(c)), F.lit(0)) if text else F.lit(None)).cast("bigint").alias("characters"))
+    return df.agg(F.array(*[profile(f) for f in df.schema.fields]).alias("columns")).select(F.inline("columns"))
+
+
 def completeness(df: DataFrame, cols: dict[str, str], total_name: str = "total_rows") -> DataFrame:
     """Row count and non-NULL counts, one output column per entry of ``cols`` (column -> name)."""
     return df.agg(F.count(F.lit(1)).alias(total_name), *[F.count(c).alias(n) for c, n in cols.items()])

@@ -95,24 +95,21 @@ def monthly_ticket_volume(tickets: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("tickets"), F.count_distinct("user_id").alias("submitters")))
 
 
-def ticket_resolution_time(tickets: DataFrame) -> DataFrame:
+def ticket_resolution_time(tickets: DataFrame, changes: DataFrame) -> DataFrame:
     """Time from opening to resolution, per submitter and month opened.
 
-    A ticket id is opened at its earliest ``created_at``; it is resolved at
-    the earliest ``created_at`` among its rows whose status is ``closed``
-    (ignoring case), as exported again when it was closed. The submitter is
-    the one on the opening row. Per (user_id, month opened): tickets opened,
-    tickets resolved, mean and longest hours to resolution, and tickets
-    still unresolved.
+    A ticket opened with its earliest row. It is resolved when its last status change closed it, not before
+    it opened; a ticket opened again is unresolved until closed once more. Both come from struct aggregates,
+    so neither repeated rows nor a ticket with very many changes matter.
     """
-    rows = distinct_tickets(tickets).where(F.col("created_at").isNotNull())
-    per_ticket = rows.groupBy("ticket_id").agg(
-        F.min(F.struct("created_at", "user_id")).alias("_open"),
-        F.min(F.when(ci_equals("status", "closed"), F.col("created_at"))).alias("resolved_at"))
-    hours = F.timestamp_diff("SECOND", F.col("_open.created_at"), F.col("resolved_at")) / F.lit(3600.0)
-    per_ticket = per_ticket.select(F.col("_open.user_id").alias("user_id"),
-                                   month_label("_open.created_at").alias("month"), hours.alias("_hours"))
-    return (per_ticket.groupBy("user_id", "month")
+    opened = tickets.groupBy("ticket_id").agg(F.min(F.struct(
+        F.col("created_at").isNull(), "created_at", F.col("user_id").isNull(), "user_id")).alias("_open"))
+    last = (changes.where(F.col("changed_at").isNotNull() & F.col("ticket_id").isNotNull()).groupBy("ticket_id")
+            .agg(F.max(F.struct("changed_at", "change_id", "status")).alias("_last")))
+    resolved = ci_equals("_last.status", "closed") & (F.col("_last.changed_at") >= F.col("_open.created_at"))
+    hours = F.when(resolved, F.timestamp_diff("SECOND", F.col("_open.created_at"), F.col("_last.changed_at")) / F.lit(3600.0))
+    return (opened.join(last, "ticket_id", "left")
+            .select(F.col("_open.user_id").alias("user_id"), month_label("_open.created_at").alias("month"), hours.alias("_hours"))
+            .groupBy("user_id", "month")
             .agg(F.count(F.lit(1)).alias("tickets"), F.count("_hours").alias("resolved"),
-                 F.avg("_hours").alias("avg_hours_to_resolve"), F.max("_hours").alias("max_hours_to_resolve"))
-            .withColumn("unresolved", F.col("tickets") - F.col("resolved")))
+                 F.avg("_hours").alias("mean_hours"), F.max("_hours").alias("longest_hours")))

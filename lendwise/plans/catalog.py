@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwise.plans import audit, feed, loan_status, postings, reports, snapshots, views
+from lendwise.plans import accounts, audit, clean_tables, feed, loan_status, postings, reports, snapshots, views
 from lendwise.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -24,6 +24,8 @@ def jobs() -> dict[str, Job]:
         "ingest_repayment_feed": feed.ingest_repayment_feed,
         "merge_repayment_feed": feed.merge_repayment_feed,
         "feed_quarantine": feed.feed_quarantine,
+        "clean_lending_tables": clean_tables.clean_lending_tables,
+        "merge_duplicate_accounts": accounts.merge_duplicate_accounts,
         "stream_repayment_feed": streams.stream_repayment_feed,
         "stream_same_day_transactions": streams.stream_same_day_transactions,
         "stream_monthly_transaction_counts": streams.stream_monthly_transaction_counts,

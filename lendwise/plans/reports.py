@@ -13,6 +13,7 @@ from lendwise.operators import activity as A
 from lendwise.operators import cleaning as C
 from lendwise.operators import clusters as K
 from lendwise.operators import insights as I
+from lendwise.operators import interest, statements
 from lendwise.operators import quality as Q
 from lendwise.operators import support as S
 from lendwise.operators import portfolio as P
@@ -20,8 +21,6 @@ from lendwise.sources import LendingTables, preview_rows
 from lendwise.sources.tables import table_path
 
 
-
-
 def _t(spark: SparkSession, data_dir: str) -> LendingTables:
     return LendingTables(spark, data_dir)
 
@@ -250,7 +249,7 @@ def monthly_ticket_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticket_resolution_time(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    return S.ticket_resolution_time(t.support_tickets)
+    return S.ticket_resolution_time(t.support_tickets, t.ticket_status_changes)
 
 
 # Data-quality audits
@@ -422,5 +421,20 @@ def duplicate_user_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return K.duplicate_user_clusters(t.users)
 
+
+def monthly_account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return statements.monthly_statements(t.users, t.account_transactions)
+
+
+def unusual_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statements.unusual_transactions(_t(spark, data_dir).account_transactions)
+
+
+def loan_interest_accrual(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return interest.interest_accrual(t.loans, t.repayments)
+
+
 __all__ = sorted(n for n, f in list(globals().items())
                  if callable(f) and not n.startswith("_") and getattr(f, "__module__", "") == __name__)

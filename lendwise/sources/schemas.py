@@ -59,6 +59,13 @@ ADJUSTMENTS = T.StructType([
     T.StructField("requested_at", T.TimestampNTZType()),
 ])
 
+STATUS_CHANGES = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("ticket_id", T.LongType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("changed_at", T.TimestampNTZType()),
+])
+
 REPAYMENT_FEED = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("line_number", T.IntegerType()),
@@ -81,6 +88,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "repayments": REPAYMENTS,
     "account_transactions": TRANSACTIONS,
     "support_tickets": TICKETS,
+    "ticket_status_changes": STATUS_CHANGES,
     "adjustments": ADJUSTMENTS,
     "repayment_feed": REPAYMENT_FEED,
 }

@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["users", "loans", "repayments", "account_transactions", "support_tickets",
-          "adjustments", "repayment_feed"]
+          "adjustments", "repayment_feed", "ticket_status_changes"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -6,7 +6,7 @@ import pytest
 from lendwise.session import build_session
 
 LENDING_TABLES = ["users", "loans", "repayments", "account_transactions", "support_tickets",
-                  "adjustments", "repayment_feed"]
+                  "adjustments", "repayment_feed", "ticket_status_changes"]
 
 
 def data_root() -> str:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendwise.operators import activity, cleaning, insights, loans, portfolio, quality, support
-from lendwise.sources.schemas import ADJUSTMENTS, LOANS, REPAYMENTS, TICKETS, TRANSACTIONS, USERS
+from lendwise.sources.schemas import schema_of, ADJUSTMENTS, LOANS, REPAYMENTS, TICKETS, TRANSACTIONS, USERS
 
 D = dt.date
 T = dt.datetime
@@ -174,12 +174,11 @@ def test_describe_tables_lists_declared_types(spark):
 
 
 def test_ticket_resolution_time(spark):
-    tickets = spark.createDataFrame([(1, 5, "x", "open", T(2024, 4, 1, 8, 0, 0)),
-                                     (1, 5, "x", "closed", T(2024, 4, 2, 8, 0, 0)),
-                                     (2, 5, "y", "open", T(2024, 4, 3, 8, 0, 0))], TICKETS)
-    row = support.ticket_resolution_time(tickets).first()
-    assert (row["user_id"], row["month"], row["tickets"], row["resolved"], row["unresolved"]) == (5, "2024-04", 2, 1, 1)
-    assert row["avg_hours_to_resolve"] == pytest.approx(24.0)
+    tickets = spark.createDataFrame([(i, 5, "x", "open", T(2024, 4, i, 8, 0, 0)) for i in (1, 2, 3)], TICKETS)
+    changes = spark.createDataFrame([(1, 1, "open", T(2024, 4, 1, 8, 0, 0)), (2, 1, "Closed", T(2024, 4, 2, 8, 0, 0)),
+                                     (3, 2, "closed", T(2024, 4, 3, 8, 0, 0)), (4, 2, "open", T(2024, 4, 4, 8, 0, 0)),
+                                     (5, 3, "closed", None)], schema_of("ticket_status_changes"))
+    assert [tuple(r) for r in support.ticket_resolution_time(tickets, changes).collect()] == [(5, "2024-04", 3, 1, 24.0, 24.0)]
 
 
 def test_delinquency_trend_counts_started_loans(book):
