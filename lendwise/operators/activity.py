@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwise.functions import (as_date, as_timestamp, ci_equals, day_label, days_between, double_ratio, full_name, month_label,
@@ -88,39 +88,38 @@ def monthly_activity_rank(transactions: DataFrame, as_of=DEFAULT_AS_OF, months_a
                          "rank_users")
 
 
-def _cohorts(transactions: DataFrame) -> DataFrame:
-    txns = transactions.where(F.col("user_id").isNotNull()).select("user_id", "transaction_date")
-    first = txns.groupBy("user_id").agg(F.min("transaction_date").alias("_cohort"))
-    return txns.join(first, "user_id")
-
-
 def _month_index(ts: Column) -> Column:
     return F.year(ts) * 12 + F.month(ts)
 
 
+def cohort_months(transactions: DataFrame) -> DataFrame:
+    """Per user and month with transactions: the first and last of them, and the user's very first (``_cohort``).
+
+    Transactions are reduced before the window, which sees one row for each month of a user.
+    """
+    months = (transactions.where(F.col("user_id").isNotNull()).groupBy("user_id", month_label("transaction_date").alias("activity_month"))
+              .agg(F.min("transaction_date").alias("_first"), F.max("transaction_date").alias("_last")))
+    return (months.withColumn("_cohort", F.min("_first").over(Window.partitionBy("user_id")))
+            .withColumn("cohort_month", month_label("_cohort"))
+            .withColumn("_months", (_month_index(F.col("_first")) - _month_index(F.col("_cohort"))).cast("bigint")))
+
+
 def cohort_retention(transactions: DataFrame, corrected: bool = False) -> DataFrame:
     """Distinct active users by first-transaction month, activity month and offset.
 
     The literal form measures the offset in whole months elapsed since the
     user's first transaction, so one calendar month can carry two offsets
-    for one cohort. A real retention table should use ``corrected=True``,
-    where the offset is the calendar-month difference and each (cohort,
-    activity month) pair appears once.
+    for one cohort: its first and last transaction tell which. A real retention
+    table should use ``corrected=True``, where the offset is the calendar-month
+    difference and each (cohort, activity month) pair appears once.
     """
-    rows = _cohorts(transactions)
-    cohort, ts = F.col("_cohort"), F.col("transaction_date")
-    calendar = (_month_index(ts) - _month_index(cohort)).cast("bigint")
-    if corrected:
-        offset = calendar
-    else:
+    def elapsed(ts: str) -> Column:
         within = "dd HH:mm:ss.SSSSSS"
-        earlier_in_month = F.date_format(ts, within) < F.date_format(cohort, within)
-        offset = calendar - F.when(earlier_in_month, 1).otherwise(0)
-    grouped = (rows.select(month_label(cohort).alias("cohort_month"), month_label(ts).alias("activity_month"),
-                           offset.cast("bigint").alias("month_offset"), "user_id")
-               .groupBy("cohort_month", "activity_month", "month_offset")
-               .agg(F.count_distinct("user_id").alias("active_users")))
-    return grouped
+        return F.col("_months") - F.when(F.date_format(ts, within) < F.date_format("_cohort", within), 1).otherwise(0)
+
+    offsets = F.array("_months") if corrected else F.array_distinct(F.array(elapsed("_first"), elapsed("_last")))
+    return (cohort_months(transactions).select("cohort_month", "activity_month", F.explode(offsets).alias("month_offset"))
+            .groupBy("cohort_month", "activity_month", "month_offset").agg(F.count(F.lit(1)).alias("active_users")))
 
 
 def high_balance_users(users: DataFrame, factor: int = 2) -> DataFrame:
@@ -251,20 +250,6 @@ def avg_transaction_gap(transactions: DataFrame) -> DataFrame:
             .groupBy("user_id").agg(double_ratio(F.sum("_gap"), F.count("_gap")).alias("avg_time_gap")))
 
 
-def latest_transactions(users: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Each user's newest transaction beside their balance.
-
-    Newest is the maximum of (date, id, amount): later date, then higher
-    id, then larger amount, NULL amount last.
-    """
-    last = first_rows(distinct_transactions(transactions).where(F.col("user_id").isNotNull()), ["user_id"],
-                      [F.col("transaction_date"), F.col("transaction_id"), F.col("amount")],
-                      ["transaction_date", "amount"], last=True)
-    return (last.join(users.select("user_id", "first_name", "last_name", "account_balance"), "user_id")
-            .select("user_id", full_name().alias("full_name"), F.col("amount").alias("last_transaction_amount"),
-                    "transaction_date", "account_balance", F.lit(1).cast("int").alias("row_num")))
-
-
 def apply_balance_adjustments(users: DataFrame, adjustments: DataFrame) -> DataFrame:
     """Post deposits and withdrawals to balances, as one set-based batch.
 

@@ -80,7 +80,7 @@ def audit_flags(df: DataFrame, users: DataFrame | None, id_col: str, now=DEFAULT
     """``df`` with one boolean column per row-level check (``chk_<name>``)."""
     out = df
     if users is not None:
-        known = users.select(F.col("user_id").alias("_known")).where(F.col("_known").isNotNull()).distinct()
+        known = users.select(F.col("user_id").alias("_known")).where(F.col("_known").isNotNull())
         out = out.join(known, out["user_id"] == known["_known"], "left")
         out = out.withColumn("chk_orphan_user", F.col("_known").isNull()).drop("_known")
         out = out.withColumn("chk_null_user_id", F.col("user_id").isNull())
