@@ -53,3 +53,12 @@ def test_stream_reads_a_file_and_a_folder_of_parts_alike(spark, small_dir, scrat
         query.awaitTermination()
         counts.append(spark.table(f"repayments_{i}").count())
     assert counts[0] == counts[1] > 0
+
+
+def test_reports_run_on_csv_folders(spark, small_dir, scratch, capsys):
+    from lendwise.__main__ import main
+    from lendwise.plans import reports
+    for name in ("loans", "repayments"):
+        LendingTables(spark, small_dir).table(name).repartition(3).write.option("header", True).csv(f"{scratch}/{name}.csv")
+    main(["run", "loan_balances", scratch, "--csv", "--out", f"{scratch}/report"])
+    assert_same_rows(spark.read.parquet(f"{scratch}/report"), [tuple(r) for r in reports.loan_balances(spark, small_dir).collect()])
