@@ -61,8 +61,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def pseudo_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """How well every document reads to a network trained on all of them."""
-    docs = _table(spark, folder, "documents")
-    return masked_lm.score(docs, masked_lm.train(docs))
+    tokens = masked_lm.tokenized(_table(spark, folder, "documents"), tokenizer_file())
+    return masked_lm.score(tokens, masked_lm.train(tokens))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

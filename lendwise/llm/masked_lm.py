@@ -1,14 +1,15 @@
 """Scoring texts by masked pseudo-likelihood.
 
-A small network predicts every character from the two before and the two after it. It is trained in numpy on
-how often each window of five occurs in the whole corpus, which Spark counts. A text's score is the sum of
-the log-probabilities of all its characters, each given its neighbours on both sides.
+A small network predicts every token of a text from its neighbours on both sides. Its vocabulary is what the
+corpus holds, and every token of the corpus is trained on: Spark's partitions train copies of the network on
+their own texts, and the copies are averaged. A text's score is the sum of the log-probabilities of all its
+tokens, each given its neighbours.
 """
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,154 +17,230 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendwise.llm.characters import codepoints
-from lendwise.llm.frames import map_batches, slices
+from lendwise.llm.frames import map_batches, slices, stored
+from lendwise.llm.tokens import encoding
 
 #: Neighbours on each side.
-SIDE = 2
-#: Signs of 5 bits: text boundary, white space, digit, sentence mark, other mark, and from here on letters.
-_LETTERS_FROM, _BITS = 5, 5
-SIGNS = 1 << _BITS
-WINDOWS = 1 << _BITS * (2 * SIDE + 1)
-HIDDEN = 64
-
-
-def _sign(c: str) -> int:
-    """Letters count without accents; those beyond a to z share the letters' signs."""
-    if c.isspace():
-        return 1
-    if c.isnumeric():
-        return 2
-    if c.isalpha():
-        base = unicodedata.normalize("NFD", c)[0].lower()
-        return _LETTERS_FROM + (ord(base) - ord("a")) % 27
-    return 3 if c in ".,;:?!" else 4
-
-
-_SIGN = np.array([_sign(chr(c)) for c in range(1 << 16)], np.uint32)
-
-
-def windows(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """A number for the window around every character, its own sign in the lowest bits; and texts' lengths."""
-    codes, start, end = codepoints(texts, SIDE)
-    size = end - start
-    place = np.arange(size.sum()) + np.repeat(start - (np.cumsum(size) - size), size)
-    signs = np.zeros(len(codes), np.uint32)
-    signs[place] = _SIGN[np.minimum(codes[place], 0xFFFF)]
-    window = signs[place]
-    for i, step in enumerate((-2, -1, 1, 2)):
-        window = window | (signs[place + step] << np.uint32(_BITS * (i + 1)))
-    return window, size
-
-
-def count_windows(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """How often each window occurs in all texts: (window, n), at most WINDOWS rows."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(WINDOWS, np.int32)
+SIDE = 5
+HIDDEN = 32
+#: Tokens that are worked on at once.
+STEP = 4096
+#: The copies are averaged after these sixteenths of the texts; early ones bring them close to each other.
+ROUNDS = ((0, 1), (1, 4), (4, 16))
+#: Smaller corpora are read again until so many tokens were seen, but at most MOST_PASSES times.
+LEAST_TOKENS, MOST_PASSES = 4_000_000, 100
+#: Rows of the network that are averaged together.
+_BLOCK = 1024
+
+
+def tokenized(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every text's token ids, stored as 4-byte numbers: doc_id, n_chars, ids."""
+    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text())
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids_of = encoding(definition.value).encode_ordinary
         for batch in slices(batches):
-            np.add.at(total, windows(batch.column("text").to_pylist())[0], 1)
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_chars": pa.array([len(t) for t in texts], pa.int64()),
+                                              "ids": pa.array([np.array(ids_of(t), "<u4").tobytes() for t in texts], pa.binary())})
+
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    schema = T.StructType([rows.schema["doc_id"], T.StructField("n_chars", T.LongType()), T.StructField("ids", T.BinaryType())])
+    return stored(map_batches(rows, encode, schema), "tokens")
+
+
+def count_tokens(tokens: DataFrame) -> DataFrame:
+    """How often each token occurs: (token, n)."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in slices(batches, "ids"):
+            n = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4"), minlength=len(total))
+            n[:len(total)] += total
+            total = n
         seen = np.flatnonzero(total)
-        for at in range(0, len(seen), 1 << 16):
-            some = seen[at:at + (1 << 16)]
-            yield pa.RecordBatch.from_pydict({"window": pa.array(some, pa.int32()), "n": pa.array(total[some], pa.int64())})
-
-    counted = map_batches(docs.select(F.col(text_col).alias("text")), count, "window int, n long")
-    return counted.groupBy("window").agg(F.sum("n").alias("n"))
-
-
-class WindowNetwork:
-    """Signs of the neighbours -> one hidden layer -> probabilities of the sign between them."""
-
-    def __init__(self, seed: int = 0):
-        rng = np.random.default_rng(seed)
-        self.weights = [rng.normal(0, 0.3, (2 * SIDE * SIGNS, HIDDEN)), np.zeros(HIDDEN),
-                        rng.normal(0, 0.1, (HIDDEN, SIGNS)), np.zeros(SIGNS)]
-        self.weights = [w.astype(np.float32) for w in self.weights]
-
-    @staticmethod
-    def _inputs(contexts: np.ndarray) -> np.ndarray:
-        """Rows of the first layer that each neighbour picks."""
-        return np.stack([(contexts >> _BITS * i & SIGNS - 1) + SIGNS * i for i in range(2 * SIDE)], 1)
-
-    def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        first, bias, last, out = self.weights
-        hidden = np.tanh(first[inputs].sum(1) + bias)
-        scores = hidden @ last + out
-        scores -= scores.max(1, keepdims=True)
-        return hidden, scores - np.log(np.exp(scores).sum(1, keepdims=True))
-
-    def log_probabilities(self, contexts: np.ndarray) -> np.ndarray:
-        return self._forward(self._inputs(contexts))[1]
-
-    def train(self, window: np.ndarray, n: np.ndarray, steps: int = 1000, batch: int = 4096, rate: float = 0.01,
-              seed: int = 1) -> None:
-        """Adam on windows drawn as often as they occur."""
-        rng, share = np.random.default_rng(seed), np.cumsum(n, dtype=np.float64)
-        mean, square = [np.zeros_like(w) for w in self.weights], [np.zeros_like(w) for w in self.weights]
-        for step in range(1, steps + 1):
-            drawn = window[np.searchsorted(share, rng.random(batch) * share[-1], "right").clip(0, len(window) - 1)]
-            inputs, target = self._inputs(drawn >> _BITS), drawn & SIGNS - 1
-            hidden, logs = self._forward(inputs)
-            wrong = np.exp(logs)
-            wrong[np.arange(batch), target] -= 1
-            wrong /= batch
-            back = wrong @ self.weights[2].T * (1 - hidden * hidden)
-            one_hot = np.zeros((batch, 2 * SIDE * SIGNS), np.float32)
-            np.put_along_axis(one_hot, inputs, 1, 1)
-            for i, g in enumerate((one_hot.T @ back, back.sum(0), hidden.T @ wrong, wrong.sum(0))):
-                mean[i] += 0.1 * (g - mean[i])
-                square[i] += 0.01 * (g * g - square[i])
-                now = rate * (1 - step / steps) + rate / 100
-                self.weights[i] -= (now * mean[i] / (1 - 0.9 ** step) / (np.sqrt(square[i] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
-
-
-_tables: dict[int, np.ndarray] = {}
-
-
-def _all_log_probabilities(weights: list[np.ndarray], key: int) -> np.ndarray:
-    """The network's answer for every window there can be, kept by the worker between tasks."""
-    if key not in _tables:
-        _tables.clear()
-        first, bias, last, out = weights
-        parts = first.reshape(2 * SIDE, SIGNS, HIDDEN)
-        near = (parts[1][:, None] + parts[0]).reshape(-1, HIDDEN) + bias  # what two neighbours add, for all pairs
-        far = (parts[3][:, None] + parts[2]).reshape(-1, HIDDEN)
-        table = np.empty((len(far), len(near) * SIGNS), np.float32)
-        for i, some in enumerate(far):
-            scores = np.tanh(near + some) @ last + out
-            table[i] = (scores - np.log(np.exp(scores).sum(1, keepdims=True))).ravel()
-        _tables[key] = table.ravel()
-    return _tables[key]
-
-
-def train(docs: DataFrame, text_col: str = "text") -> WindowNetwork:
-    """A network for the texts of ``docs``; without any text it stays untrained."""
-    counts = count_windows(docs, text_col).toPandas().sort_values("window")
-    network = WindowNetwork()
-    if len(counts):
-        network.train(counts["window"].to_numpy(), counts["n"].to_numpy())
+        yield pa.RecordBatch.from_pydict({"token": pa.array(seen, pa.int64()), "n": pa.array(total[seen], pa.int64())})
+
+    return map_batches(tokens.select("ids"), count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+
+
+def _shares(inputs: np.ndarray, rows: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Softmax of ``inputs @ rows.T`` before it is divided by its sums, these sums, and the targets' log-probabilities."""
+    scores = inputs @ rows.T
+    np.minimum(scores, 60, out=scores)
+    np.maximum(scores, -60, out=scores)
+    found = scores[np.arange(len(target)), target]
+    np.exp(scores, out=scores)
+    sums = scores @ np.ones(len(rows), np.float32)
+    return scores, sums, found - np.log(sums)
+
+
+def _changes(shares: np.ndarray, sums: np.ndarray, inputs: np.ndarray, rows: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gradients of the targets' negative log-probabilities for ``inputs`` and for ``rows``."""
+    shares[np.arange(len(target)), target] -= sums
+    part = (1 / sums)[:, None]
+    return (shares @ rows) * part, shares.T @ (inputs * part)
+
+
+class TokenNetwork:
+    """Neighbours' vectors, weighted by place -> hidden layer -> a group of tokens -> the token in that group.
+
+    All weights are rows of one array. The hidden layer's last value is always 1, so that the last column holds
+    the biases. Tokens that the corpus lacks share one entry and are predicted as one.
+    """
+
+    def __init__(self, tokens: np.ndarray, n: np.ndarray, seed: int = 0):
+        order = np.lexsort((tokens, -n))
+        self.tokens, n = tokens[order], np.append(n[order], 1)
+        self.unseen = len(self.tokens)  # its entry; the one after it stands for a text's boundary
+        self.width = int(np.ceil(np.sqrt(len(n))))
+        groups = -(-len(n) // self.width)
+        sizes = [len(n) + 1, 2 * SIDE + 1, groups, groups * self.width]
+        self.starts = np.cumsum([0, *sizes])
+        self.weights = np.random.default_rng(seed).normal(0, 0.1, (self.starts[-1], HIDDEN)).astype(np.float32)
+        self.squares = np.full(len(self.weights), 1e-6, np.float32)
+        near, place, outer, inner = self._parts(self.weights)
+        place[:] = 1 / SIDE
+        place[SIDE] = 0  # the token itself is masked; its row is the hidden layer's bias
+        padded = np.append(n, np.zeros(len(inner) - len(n), np.int64))
+        inner[:, -1] = np.where(padded > 0, np.log(np.maximum(padded, 1) / n.sum()), -1e4)
+        outer[:, -1] = np.log(padded.reshape(groups, -1).sum(1) / n.sum())
+
+    def _parts(self, rows: np.ndarray) -> list[np.ndarray]:
+        return [rows[a:b] for a, b in zip(self.starts, self.starts[1:])]
+
+    def entries(self, ids: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Entries of all texts' tokens with boundaries between them, and the text of each (-1 for boundaries)."""
+        size = np.array([len(i) // 4 + SIDE for i in ids], np.int64)
+        found = np.frombuffer(b"".join(ids), "<u4")
+        text = np.repeat(np.arange(len(ids)), size)
+        text[(np.arange(len(text)) - np.repeat(np.cumsum(size) - size, size)) < SIDE] = -1
+        text = np.append(text, np.full(SIDE, -1))
+        entry = np.full(max(int(found.max(initial=0)), int(self.tokens.max(initial=0))) + 1, self.unseen)
+        entry[self.tokens] = np.arange(len(self.tokens))
+        out = np.full(len(text), self.unseen + 1)
+        out[text >= 0] = entry[found]
+        return out, text
+
+    def read(self, entries: np.ndarray, rate: float = 0.0) -> np.ndarray:
+        """Log-probabilities of all entries but SIDE on both ends (0 for boundaries); learns from them at ``rate``."""
+        near, place, outer, inner = self._parts(self.weights)
+        n = len(entries) - 2 * SIDE
+        # A row for each hidden value, so that neighbours are long successive slices.
+        vectors, sides = np.ascontiguousarray(near[entries].T), [i for i in range(2 * SIDE + 1) if i != SIDE]
+        hidden = np.repeat(place[SIDE][:, None], n, 1)
+        for i in sides:
+            hidden += vectors[:, i:i + n] * place[i][:, None]
+        hidden = np.ascontiguousarray(np.tanh(hidden, out=hidden).T)
+        hidden[:, -1] = 1
+        target = entries[SIDE:SIDE + n]
+        kept = np.flatnonzero(target <= self.unseen)
+        kept = kept[np.argsort((target[kept] // self.width).astype(np.uint16), kind="stable")]
+        group, within = np.divmod(target[kept], self.width)
+        some, out = hidden[kept], np.zeros(n, np.float32)
+        shares, sums, found = _shares(some, outer, group)
+        if rate:
+            back, change = _changes(shares, sums, some, outer, group)
+        edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)] if len(group) else [0]
+        for a, b in zip(edges, edges[1:]):
+            first = int(group[a]) * self.width
+            tokens = inner[first:first + self.width]
+            shares, sums, logs = _shares(some[a:b], tokens, within[a:b])
+            found[a:b] += logs
+            if rate:
+                to_hidden, to_tokens = _changes(shares, sums, some[a:b], tokens, within[a:b])
+                back[a:b] += to_hidden
+                self._learn(slice(self.starts[3] + first, self.starts[3] + first + self.width), to_tokens, rate)
+        out[kept] = found
+        if rate and len(kept):
+            self._learn(slice(self.starts[2], self.starts[3]), change, rate)
+            before = np.zeros_like(hidden)
+            before[kept] = back * (1 - some * some)
+            before = np.ascontiguousarray(before.T)
+            to_near, to_place = np.zeros_like(vectors), np.empty_like(place)
+            to_place[SIDE] = before.sum(1)
+            for i in sides:
+                to_near[:, i:i + n] += before * place[i][:, None]
+                to_place[i] = np.einsum("ij,ij->i", before, vectors[:, i:i + n])
+            order = np.argsort(entries, kind="stable")
+            ordered = entries[order]
+            first = np.flatnonzero(np.diff(ordered, prepend=-1))
+            self._learn(slice(self.starts[1], self.starts[2]), to_place, rate)
+            self._learn(ordered[first], np.add.reduceat(to_near.T[order], first, axis=0), rate)
+        return out
+
+    def _learn(self, rows: slice | np.ndarray, change: np.ndarray, rate: float) -> None:
+        """Adagrad with one step size for each row."""
+        self.squares[rows] += (change * change).mean(1)
+        self.weights[rows] -= rate * change / np.sqrt(self.squares[rows])[:, None]
+
+    def read_all(self, entries: np.ndarray, rate: float = 0.0) -> np.ndarray:
+        """``read`` in steps, for all entries but SIDE on both ends."""
+        ends = range(0, max(len(entries) - 2 * SIDE, 0), STEP)
+        return np.concatenate([np.zeros(0, np.float32), *(self.read(entries[a:a + STEP + 2 * SIDE], rate) for a in ends)])
+
+
+def _averaged(tokens: DataFrame, network: TokenNetwork, passes: int, rate: float) -> None:
+    """Trains a copy of ``network`` on each partition and gives it their mean, weighted by tokens."""
+    shared = tokens.sparkSession.sparkContext.broadcast(network)
+    schema = "block int, n double, rows binary"
+
+    def blocks(sums: dict[int, tuple[float, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for block, (n, rows) in sums.items():
+            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "n": pa.array([n], pa.float64()), "rows": pa.array([rows.astype("<f4").tobytes()])})
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, n = TokenNetwork.__new__(TokenNetwork), 0
+        own.__dict__ |= shared.value.__dict__ | {"weights": shared.value.weights.copy(), "squares": shared.value.squares.copy()}
+        for batch in slices(batches, "ids"):
+            entries, text = own.entries(batch.column("ids").to_pylist())
+            n += int((text >= 0).sum())
+            for _ in range(passes):
+                own.read_all(entries, rate)
+        if n:
+            rows = np.column_stack([own.weights, own.squares])
+            yield from blocks({i: (n, rows[i * _BLOCK:(i + 1) * _BLOCK]) for i in range(-(-len(rows) // _BLOCK))})
+
+    def mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, tuple[float, np.ndarray]] = {}
+        for batch in batches:
+            for r in batch.to_pylist():
+                n, rows = sums.get(r["block"], (0.0, 0.0))
+                sums[r["block"]] = n + r["n"], rows + r["n"] * np.frombuffer(r["rows"], "<f4").astype(np.float64)
+        yield from blocks({block: (n, rows / n) for block, (n, rows) in sums.items()})
+
+    copies = map_batches(tokens.select("ids"), learn, schema)
+    for r in map_batches(copies.repartition("block"), mean, schema).collect():
+        rows, at = np.frombuffer(r["rows"], "<f4").reshape(-1, HIDDEN + 1), r["block"] * _BLOCK
+        network.weights[at:at + len(rows)], network.squares[at:at + len(rows)] = rows[:, :-1], rows[:, -1]
+
+
+def train(tokens: DataFrame, rate: float = 0.1) -> TokenNetwork:
+    """A network for the texts that ``tokenized`` returned, trained on all their tokens."""
+    counts = count_tokens(tokens).toPandas()
+    network, total = TokenNetwork(counts["token"].to_numpy(np.int64), counts["n"].to_numpy(np.int64)), int(counts["n"].sum())
+    passes = min(-(-LEAST_TOKENS // max(total, 1)), MOST_PASSES)
+    part = F.pmod(F.xxhash64("doc_id", "ids"), F.lit(ROUNDS[-1][1]))
+    for first, end in ROUNDS:
+        _averaged(tokens.where((part >= first) & (part < end)), network, passes, rate)
     return network
 
 
-def score(docs: DataFrame, network: WindowNetwork, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score(tokens: DataFrame, network: TokenNetwork) -> DataFrame:
     """Every whole text's pseudo-log-likelihood: doc_id, n_chars, log_likelihood, per_char.
 
     A NULL or empty text has no characters: its sum is 0 and its mean NULL.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(network.weights)
+    shared = tokens.sparkSession.sparkContext.broadcast(network)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = None
-        for batch in slices(batches):
-            table = _all_log_probabilities(shared.value, hash(shared.value[0].tobytes())) if table is None else table
-            window, size = windows(batch.column("text").to_pylist())
-            total, filled = np.zeros(len(size)), np.flatnonzero(size)
-            if len(filled):
-                total[filled] = np.add.reduceat(table[window], np.cumsum(size)[filled] - size[filled], dtype=np.float64)
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_chars": pa.array(size), "log_likelihood": pa.array(total),
+        for batch in slices(batches, "ids"):
+            entries, text = shared.value.entries(batch.column("ids").to_pylist())
+            logs, size = shared.value.read_all(entries), batch.column("n_chars").to_numpy()
+            inside = text >= 0
+            total = np.bincount(text[inside], logs[inside[SIDE:-SIDE]], minlength=len(size)).astype(np.float64)
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_chars": batch.column("n_chars"), "log_likelihood": pa.array(total),
                                               "per_char": pa.array(total / np.maximum(size, 1), mask=size == 0)})
 
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    schema = T.StructType([rows.schema["doc_id"], T.StructField("n_chars", T.LongType()), T.StructField("log_likelihood", T.DoubleType()),
+    schema = T.StructType([tokens.schema["doc_id"], T.StructField("n_chars", T.LongType()), T.StructField("log_likelihood", T.DoubleType()),
                            T.StructField("per_char", T.DoubleType())])
-    return map_batches(rows, rate, schema)
+    return map_batches(tokens, rate, schema)

@@ -99,12 +99,23 @@ def test_toxicity_is_learned_without_harmless_examples(spark):
 
 def test_masked_model_prefers_what_it_read(spark):
     docs = spark.createDataFrame([(i, "the cat sat on the mat. " * 20) for i in range(5)] + [(5, None), (6, "")], "doc_id long, text string")
-    network = masked_lm.train(docs)
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    network = masked_lm.train(masked_lm.tokenized(docs, file))
     new = spark.createDataFrame([(1, "the cat sat"), (2, "xq9 zzk!w"), (3, None)], "doc_id long, text string")
-    got = {r["doc_id"]: r["per_char"] for r in masked_lm.score(new, network).collect()}
+    got = {r["doc_id"]: r["per_char"] for r in masked_lm.score(masked_lm.tokenized(new, file), network).collect()}
     assert got[1] > got[2] and got[3] is None
 
 
+def test_masked_model_tells_order_digits_and_accents_apart(spark):
+    said = "in 1815 the old café by the river sold bread and wine to every guest. "
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    network = masked_lm.train(masked_lm.tokenized(spark.createDataFrame([(i, said * 20) for i in range(8)], "doc_id long, text string"), file))
+    changed = [said, " ".join(sorted(said.split())), said.replace("1815", "1947"), said.replace("é", "e")]
+    new = spark.createDataFrame(list(enumerate(changed)), "doc_id long, text string")
+    got = {r["doc_id"]: r["log_likelihood"] for r in masked_lm.score(masked_lm.tokenized(new, file), network).collect()}
+    assert all(got[0] > got[i] + 1 for i in (1, 2, 3))
+
+
 def test_main_text():
     page = """<html><body><nav><a>Menu, one.</a></nav><header>Site</header><div class="cookie-notice">We use cookies.</div>
         <article><h1>Title</h1><p>First &amp; long   paragraph, with marks.<p>Short.</p><div class="comments"><p>Nice, thanks!</p></div></article>
