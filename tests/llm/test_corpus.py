@@ -131,3 +131,14 @@ def test_conversations_follow_quotes(spark):
     got = quotations.conversations(spark.createDataFrame(rows, "message_id string, thread string, sent int, text string"))
     assert [(r["conversation"], r["depth"], r["message_id"], r["text"]) for r in sorted(got.collect(), key=lambda r: r["message_id"])] == [
         ("a", 0, "a", "Shall we meet?"), ("a", 1, "b", "Yes, at noon."), ("a", 2, "c", "Fine."), ("d", 0, "d", "Other matter"), ("e", 0, "e", "")]
+
+
+def test_conversations_keep_messages_with_repeated_or_missing_identifiers(spark):
+    # Messages are made up for the test.
+    rows = [("1", "t", 1, "Shall we meet?"), ("2", "t", 2, "> Shall we meet?\nYes."), ("1", "u", 1, "Is it done?"), ("2", "u", 2, "> Is it done?\nNo."),
+            (None, "u", 3, "> > Is it done?\n> No.\nA pity."), (None, "u", None, "Undated"), ("2", "u", 2, "Another text"), ("2", "u", 2, "Another text")]
+    got = quotations.conversations(spark.createDataFrame(rows, "message_id string, thread string, sent int, text string")).collect()
+    assert sorted((r["text"], r["thread"], r["conversation"], r["depth"], r["parent_id"]) for r in got if r["text"] != "Undated") == [
+        ("A pity.", "u", "1", 2, "2"), ("Another text", "u", "2", 0, None), ("Is it done?", "u", "1", 0, None), ("No.", "u", "1", 1, "1"),
+        ("Shall we meet?", "t", "1", 0, None), ("Yes.", "t", "1", 1, "1")]
+    assert len(got) == 7 and len({r["conversation_key"] for r in got}) == 4
