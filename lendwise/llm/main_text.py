@@ -27,11 +27,14 @@ EMPTY = frozenset("area base br col embed hr img input link meta source track wb
 #: Elements that the start of another one ends without an end tag, and where the search for them stops.
 ENDED_BY_NEXT = {"li": ("li", ("ul", "ol", "menu")), "dt": ("dt dd", ("dl",)), "dd": ("dt dd", ("dl",)), "tr": ("tr", ("table",)),
                  "td": ("td th", ("tr", "table")), "th": ("td th", ("tr", "table"))}
-#: Elements, and words in class, id or role, that mark what is not the article.
+#: Elements, and words in class, id or role, that mark what is not the article. The words do not count on an
+#: element with the page's heading, nor on one with more than MOST of its text that has parts of its own or faces no
+#: heading elsewhere: there they tell how a whole page is laid out.
 ASIDE = frozenset("head nav aside footer form menu button dialog".split())
 ASIDE_WORD = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|side-?bar|footer|comments?|disqus|
     cookies?|consent|notices?|alert|pop-?up|modal|newsletter|subscribe|share|sharing|social|related|widget|masthead|toolbar|login|search)(?:$|[\s_-])""", re.I | re.X)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+MOST = 0.75
 MARKS = re.compile(r"[.,;:!?、。，]")
 #: Share of the best path's ratio that makes a path content.
 LEAST_SHARE = 0.2
@@ -39,20 +42,20 @@ LEAST_SHARE = 0.2
 
 def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     """(tag path, text) of every block of text outside menus, notices and the like, in page order."""
-    open_tags: list[tuple[str, str, bool]] = []  # tag, its name in a path, whether it is set aside
-    out: list[tuple[tuple[str, ...], str]] = []
-    parts: list[str] = []
+    open_tags: list[tuple[str, str, bool, int]] = []  # tag, its name in a path, whether it is set aside, innermost marked element
+    marked = [[0, 0, 0, 0]]  # elements with such a word: the marked one around it, characters, headings, parts; the first is the page
+    out: list[tuple[tuple[str, ...], list[tuple[str, int]]]] = []
+    parts: list[tuple[str, int]] = []
 
     def end_block() -> None:
-        text = " ".join("".join(parts).split())
-        parts.clear()
-        if text:
-            out.append((tuple(name for tag, name, _ in open_tags if tag in BLOCKS), text))
+        if parts:
+            out.append((tuple(name for tag, name, _, _ in open_tags if tag in BLOCKS), parts.copy()))
+            parts.clear()
 
     def close(tags: tuple[str, ...], within: tuple[str, ...] = ()) -> None:
         for i in range(len(open_tags) - 1, -1, -1):
             if open_tags[i][0] in tags:
-                if any(tag in BLOCKS for tag, _, _ in open_tags[i:]):
+                if any(tag in BLOCKS for tag, _, _, _ in open_tags[i:]):
                     end_block()
                 del open_tags[i:]
                 return
@@ -61,7 +64,9 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
 
     def read(text: str) -> None:
         if text and not (open_tags and open_tags[-1][2]):
-            parts.append(html.unescape(text))
+            mark = open_tags[-1][3] if open_tags else 0
+            parts.append((html.unescape(text), mark))
+            marked[mark][1] += len(text.strip())
 
     at = 0
     for token in TOKEN.finditer(page):
@@ -80,15 +85,29 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             others, within = ENDED_BY_NEXT[tag]
             close(tuple(others.split()), within)
         if tag == "br":
-            parts.append(" ")
+            parts.append((" ", 0))
         if tag not in EMPTY and not token[4].endswith("/"):
             names = " ".join(a or b or c for a, b, c in NAMED.findall(token[4]))
-            header = tag == "header" and not any(t in ("article", "main") for t, _, _ in open_tags)
-            aside = bool(open_tags and open_tags[-1][2]) or tag in ASIDE or header or (tag not in ("html", "body") and bool(ASIDE_WORD.search(names)))
-            open_tags.append((tag, f"{tag}.{names}" if names else tag, aside))
+            header = tag == "header" and not any(t in ("article", "main") for t, _, _, _ in open_tags)
+            aside = bool(open_tags and open_tags[-1][2]) or tag in ASIDE or header
+            mark = open_tags[-1][3] if open_tags else 0
+            if not aside and tag not in ("html", "body") and ASIDE_WORD.search(names):
+                marked.append([mark, 0, 0, 0])
+                mark = len(marked) - 1
+            if not aside:
+                marked[mark][2] += tag == "h1"
+                marked[mark][3] += tag in ("article", "main", "h2")
+            open_tags.append((tag, f"{tag}.{names}" if names else tag, aside, mark))
     read(page[at:])
     end_block()
-    return out
+    for around, *sums in reversed(marked[1:]):
+        marked[around][1:] = [a + b for a, b in zip(marked[around][1:], sums)]
+    kept = [True]
+    for around, length, headings, inner in marked[1:]:
+        most = length > MOST * marked[0][1] and (inner > 0 or not marked[0][2])
+        kept.append(kept[around] and (headings > 0 or most))
+    texts = ((path, " ".join("".join(text for text, mark in some if kept[mark]).split())) for path, some in out)
+    return [(path, text) for path, text in texts if text]
 
 
 def main_text(page: str | None) -> str:

@@ -124,6 +124,15 @@ def test_main_text():
     assert main_text.main_text(None) == main_text.main_text("<p>") == ""
 
 
+@pytest.mark.parametrize("names", ['class="site has-sidebar"', 'id="page" class="with-comments"', 'class="post category-social"'])
+def test_main_text_of_a_page_within_an_element_named_like_a_notice(names):
+    told = "A long paragraph, with marks, that tells what the page is about."
+    page = f"""<body><div {names}><article {names}><h1>Title</h1><p>{told}</p><p>{told}</p></article>
+        <div class="comments"><p>Nice, thanks!</p></div></div></body>"""
+    assert main_text.main_text(page) == f"Title\n{told}\n{told}"
+    assert main_text.main_text(page.replace("<h1>Title</h1>", "")) == f"{told}\n{told}"
+
+
 def test_conversations_follow_quotes(spark):
     # Messages are made up for the test.
     rows = [("a", "t", 1, "Shall we meet?"), ("b", "t", 2, "> Shall we  meet?\nYes, at noon."), ("c", "t", 3, "> > Shall we meet?\n> Yes, at noon.\nFine."),
