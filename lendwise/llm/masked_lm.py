@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendwise.llm.frames import map_batches, slices, stored
-from lendwise.llm.tokens import encoding
+from lendwise.llm.tokens import encoder
 
 #: Neighbours on each side.
 SIDE = 5
@@ -38,7 +38,7 @@ def tokenized(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = encoding(definition.value).encode_ordinary
+        ids_of = encoder(definition.value)
         for batch in slices(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_chars": pa.array([len(t) for t in texts], pa.int64()),

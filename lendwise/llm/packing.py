@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendwise.llm.frames import map_batches, slices, stored
-from lendwise.llm.tokens import encoding
+from lendwise.llm.tokens import encoder
 
 #: Pieces of one length are ranked in so many parts, so that a common length is not one task.
 PARTS = 128
@@ -34,7 +34,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, id_col: st
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(definition.value).encode_ordinary
+        encode = encoder(definition.value)
         for batch in slices(batches):
             row, piece, start, length, crc = [], [], [], [], []
             for i, text in enumerate(batch.column("text").to_pylist()):

@@ -1,13 +1,15 @@
 """Token ids of whole texts under a byte-level BPE tokenizer file.
 
-The ids are those of the ``tokenizers`` library for the same file, with special tokens read as ordinary
-text. The merging itself is done by ``tiktoken``, several times faster; it needs only the vocabulary, as the
-ids of such a vocabulary follow the order of its merges.
+The ids are those of the ``tokenizers`` library for the same file, special tokens within a text included. The
+merging itself is done by ``tiktoken``, several times faster; it needs only the vocabulary, as the ids of such a
+vocabulary follow the order of its merges.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
+from functools import partial
 
 import tiktoken
 
@@ -29,7 +31,12 @@ def encoding(tokenizer_json: str) -> tiktoken.Encoding:
     key = hash(tokenizer_json)
     if key not in _encodings:
         definition, byte = json.loads(tokenizer_json), _bytes_of_characters()
-        special = {t["content"] for t in definition["added_tokens"]}
+        special = {t["content"]: t["id"] for t in definition["added_tokens"]}
         ranks = {bytes(byte[c] for c in token): i for token, i in definition["model"]["vocab"].items() if token not in special}
-        _encodings[key] = tiktoken.Encoding("byte_level", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+        _encodings[key] = tiktoken.Encoding("byte_level", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
     return _encodings[key]
+
+
+def encoder(tokenizer_json: str) -> Callable[[str], list[int]]:
+    """Gives a text's ids; a special token written out in the text gets its own id."""
+    return partial(encoding(tokenizer_json).encode, allowed_special="all")

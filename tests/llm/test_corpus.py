@@ -8,7 +8,7 @@ import pytest
 
 from lendwise.llm import (decontamination, exact_dedup, language_id, main_text, masked_lm, near_dedup, packing, quotations, sharding,
                           toxicity)
-from lendwise.llm.tokens import encoding
+from lendwise.llm.tokens import encoder
 
 SCHEMA = "doc_id long, text string, lang string, size long, row string"
 WORDS = [f"w{i}" for i in range(400)]
@@ -62,7 +62,7 @@ def test_packing_round_trip(docs):
     groups = placed.groupby("sequence_id")["length"]
     assert groups.sum().max() <= 256 and (placed["offset"] == groups.cumsum() - placed["length"]).all()
     with open(file) as f:
-        encode = encoding(f.read()).encode_ordinary
+        encode = encoder(f.read())
     assert placed["length"].sum() == sum(len(encode(r["text"] or "")) + 1 for r in docs.collect())
 
 
@@ -70,11 +70,10 @@ def test_token_ids_match_the_tokenizers_library():
     from tokenizers import Tokenizer
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     known = Tokenizer.from_file(file)
-    known.encode_special_tokens = True
     with open(file) as f:
-        own = encoding(f.read())
-    for text in ("", "it's  we'll \n\n x ", "é½² 😀<|endoftext|>", "a \n \tb"):
-        assert own.encode_ordinary(text) == known.encode(text, add_special_tokens=False).ids
+        own = encoder(f.read())
+    for text in ("", "it's  we'll \n\n x ", "é½² 😀<|endoftext|>", "a <|endoftext|> b", "<|endoftext|><|endoftext|>\n", "a \n \tb"):
+        assert own(text) == known.encode(text, add_special_tokens=False).ids
 
 
 def test_languages_are_told_apart(spark, docs):
