@@ -1,8 +1,8 @@
 """Language identification with interpolated Kneser-Ney character models.
 
 One model per language is learned from labelled documents. A text gets the language with the lowest
-cross-entropy per character, and is rejected when even that is higher than labelled texts of its length
-ever show.
+cross-entropy per character, and is rejected when even that is clearly higher than labelled texts of that
+language and its length show.
 """
 
 from __future__ import annotations
@@ -32,6 +32,9 @@ _SPACE = 32
 _LETTER = np.array([chr(c).isalpha() for c in range(1 << 16)])
 #: Standard deviations by which a short text may be less usual than a long one.
 _SPREAD = 6.0
+#: A text may be so many nats per character less usual than this share of its language's calibration texts. Fewer than
+#: LEAST_CALIBRATION of them do not tell the share.
+USUAL_SHARE, MARGIN, LEAST_CALIBRATION = 0.95, 0.8, 20
 
 
 def grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,18 +96,22 @@ class KneserNey:
 
 @dataclass
 class LanguageModel:
-    """Log-probabilities of the learned grams under each language, and the models for all others."""
+    """Log-probabilities of the learned grams under each language, and the models for all others.
+
+    ``highest`` has the limit of each language above which a text is rejected.
+    """
 
     languages: list[str]
     models: list[KneserNey]
     keys: np.ndarray
     logs: np.ndarray
-    highest: float = np.inf
+    highest: np.ndarray | float = np.inf
 
     SLOT_BITS = 20
 
     def __post_init__(self):
         self.slots = None
+        self.highest = np.full(len(self.languages), self.highest)
 
     def _logs(self, keys: np.ndarray) -> np.ndarray:
         if self.slots is None:  # most grams are found at once in a table by hash
@@ -165,7 +172,8 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
         return map_batches(rows, count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
 
     counts = counted(sample.where(~aside))
-    if set(counts["lang"]) != set(sizes):  # too few documents to keep any aside
+    kept_aside = set(counts["lang"]) == set(sizes)
+    if not kept_aside:  # too few documents
         counts = counted(sample)
     counts["gram"] = counts["gram"].to_numpy().view(np.uint64)
     counts = counts.sort_values(["lang", "gram"])
@@ -175,11 +183,15 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     keys = np.unique(counts["gram"].to_numpy())
     logs = np.log(np.stack([m.probability(keys) for m in models], 1)).astype(np.float32)
     model = LanguageModel(list(by_lang), models, keys, logs)
-    tried = identify(sample.where(aside), model, F.lit(0), F.col("text")).select("unusual").where("unusual IS NOT NULL").toPandas()
+    tried = identify(sample.where(aside), model, F.col("lang"), F.col("text")).where("unusual IS NOT NULL").select("doc_id", "lang", "unusual").toPandas()
     if len(tried):
-        # Half-way from the least usual of them to letters drawn at random.
+        # Without enough texts of a language, half-way from the least usual of all to letters drawn at random.
         worst = float(tried["unusual"].max())
-        model.highest = worst + max(0.0, float(np.log(signs)) - worst) / 2
+        model.highest[:] = worst + max(0.0, float(np.log(signs)) - worst) / 2
+    for i, name in enumerate(model.languages):
+        own = tried.loc[(tried["doc_id"] == name) & (tried["lang"] == name), "unusual"]
+        if kept_aside and len(own) >= LEAST_CALIBRATION:
+            model.highest[i] = own.quantile(USUAL_SHARE) + MARGIN
     return model
 
 
@@ -191,14 +203,14 @@ def _predict(model: LanguageModel, texts: list[str | None]) -> dict[str, pa.Arra
     sure = 1 / np.exp((lowest[:, None] - entropy) * np.minimum(letters, 50)[:, None]).sum(1)
     unusual, none = _unusual(lowest, letters), letters == 0
     return {"lang": pa.array(names[np.where(none, -1, best)], pa.string()), "score": pa.array(np.where(none, 0, sure)),
-            "rejected": pa.array(none | (unusual > model.highest)), "unusual": pa.array(unusual, mask=none)}
+            "rejected": pa.array(none | (unusual > model.highest[best])), "unusual": pa.array(unusual, mask=none)}
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: Column | str = "doc_id", text_col: Column | str = "text") -> DataFrame:
     """The language of every whole text: doc_id, lang, score (0 to 1), rejected, unusual.
 
     A NULL text or one without a letter is ``und``, scores 0 and is rejected. ``rejected`` also marks texts
-    that are much less like their best language than every text kept aside for calibration.
+    that are much less like their best language than nearly all of its texts kept aside for calibration.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -86,6 +86,20 @@ def test_languages_are_told_apart(spark, docs):
     assert {r["doc_id"]: r["lang"] for r in language_id.identify(new, model).collect()} == {1: "ab", 2: "vw", 3: "und", 4: "und"}
 
 
+def test_texts_in_a_language_that_was_not_learned_are_rejected(spark):
+    # Languages are made up of syllables for the test; a few labelled texts are random letters.
+    rng = np.random.default_rng(0)
+    syllables = {"a": "ta re mi so lun der".split(), "b": "ke po sta vi nor al".split(), "c": "ta re mi so pev ast".split()}
+    def text(lang):
+        return " ".join("".join(rng.choice(syllables[lang], 2)) for _ in range(150))
+    known = [(i, text("ab"[i % 2]), "ab"[i % 2]) for i in range(800)]
+    odd = [(1000 + i, "".join(rng.choice(list("abdeiklmnoprstuv"), 900)), "a") for i in range(8)]
+    model = language_id.learn(spark.createDataFrame(known + odd, "doc_id long, text string, lang string"))
+    new = spark.createDataFrame([(i, text("abc"[i % 3])) for i in range(60)], "doc_id long, text string")
+    got = {r["doc_id"]: r["rejected"] for r in language_id.identify(new, model).collect()}
+    assert got == {i: i % 3 == 2 for i in range(60)}
+
+
 def test_toxicity_is_learned_without_harmless_examples(spark):
     # The insult is made up for the test.
     rows = [(i, sentence(i, 60) + (" blorptard" if i % 5 == 0 else "")) for i in range(400)]
