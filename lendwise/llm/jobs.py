@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.llm import decontamination, exact_dedup, language_id, main_text, masked_lm, near_dedup, packing, sharding, toxicity
+from lendwise.llm import (collocations, decontamination, exact_dedup, language_id, main_text, masked_lm, near_dedup, packing, pieces,
+                          sharding, toxicity, whitening)
 
 SHARDS = 24
 
@@ -17,6 +18,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_model_file() -> str:
+    """The piece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -78,3 +84,21 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return main_text.main_texts(_table(spark, folder, "pages").select("page_id", "url", "html"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the eight directions in which embeddings vary most, whitened."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """For each language the 2000 phrases whose words belong together most."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text that they decode to."""
+    model = piece_model_file()
+    encoded = pieces.encode(_table(spark, folder, "documents"), model).select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"))
+    return pieces.decode(encoded, model).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
