@@ -98,7 +98,4 @@ def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's piece ids and of the text that they decode to."""
-    model = piece_model_file()
-    encoded = pieces.encode(_table(spark, folder, "documents"), model).select(
-        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"))
-    return pieces.decode(encoded, model).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+    return pieces.digests(_table(spark, folder, "documents"), piece_model_file())

@@ -8,6 +8,7 @@ back. The ids are those that the library gives for the original text.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from pathlib import Path
@@ -154,8 +155,7 @@ class PieceEncoder:
         """For each text its ids, and where each piece starts and ends in the text's UTF-8 bytes."""
         normalised = [self.normalize(t) for t in texts]
         found = []
-        for (text, source), ids in zip(normalised, self._cutter.encode([t for t, _ in normalised], num_threads=1)):
-            ids = np.array(ids, np.int32)
+        for (text, source), ids in zip(normalised, self._cutter.encode_as_numpy([t for t, _ in normalised], num_threads=1)):
             width = self._width[ids]
             if self._unknown in ids:  # an unknown piece is as long as the text that it stands for
                 width = np.array([1 if self.library.is_byte(i) else len(p.encode()) for i, p in zip(ids.tolist(), self._cutter.encode(text, out_type=str))])
@@ -203,7 +203,34 @@ def decode(tokens: DataFrame, model_file: str, ids_col: str = "ids", text_col: s
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = _encoder(model.value).library
         for batch in batches:
-            ids = [i or [] for i in batch.column(ids_col).to_pylist()]
-            yield batch.append_column(text_col, pa.array(library.decode(ids) if ids else [], pa.string()))
+            texts = [library.decode(ids.as_py() or []) for ids in batch.column(ids_col)]
+            yield batch.append_column(text_col, pa.array(texts, pa.string()))
 
     return map_batches(tokens, join, T.StructType([*tokens.schema, T.StructField(text_col, T.StringType())]))
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def digests(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """What encoding and decoding every whole text gives, in short, to compare corpora or models without storing the pieces.
+
+    Columns: doc_id, n_tokens, ids_sha256 (of the ids, separated by commas) and decoded_sha256 (of the text that they
+    decode to). Rows are treated as by ``encode``.
+    """
+    model = docs.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(model.value)
+        for batch in slices(batches):
+            rows = []
+            for ids, _, _ in encoder.encode([t or "" for t in batch.column("text").to_pylist()]):
+                ids = ids.tolist()
+                rows.append((len(ids), _digest(",".join(map(str, ids))), _digest(encoder.library.decode(ids))))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, zip(*rows))],
+                                             names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    return map_batches(rows, cut, T.StructType([rows.schema["doc_id"], T.StructField("n_tokens", T.LongType()),
+                                                T.StructField("ids_sha256", T.StringType()), T.StructField("decoded_sha256", T.StringType())]))
