@@ -95,6 +95,13 @@ def monthly_ticket_volume(tickets: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("tickets"), F.count_distinct("user_id").alias("submitters")))
 
 
+def opened_tickets(tickets: DataFrame) -> DataFrame:
+    """One row per ticket with the submitter and time of its earliest row: (ticket_id, user_id, created_at)."""
+    opened = tickets.groupBy("ticket_id").agg(F.min(F.struct(
+        F.col("created_at").isNull(), "created_at", F.col("user_id").isNull(), "user_id")).alias("_open"))
+    return opened.select("ticket_id", "_open.user_id", "_open.created_at")
+
+
 def ticket_resolution_time(tickets: DataFrame, changes: DataFrame) -> DataFrame:
     """Time from opening to resolution, per submitter and month opened.
 
@@ -102,14 +109,12 @@ def ticket_resolution_time(tickets: DataFrame, changes: DataFrame) -> DataFrame:
     it opened; a ticket opened again is unresolved until closed once more. Both come from struct aggregates,
     so neither repeated rows nor a ticket with very many changes matter.
     """
-    opened = tickets.groupBy("ticket_id").agg(F.min(F.struct(
-        F.col("created_at").isNull(), "created_at", F.col("user_id").isNull(), "user_id")).alias("_open"))
     last = (changes.where(F.col("changed_at").isNotNull() & F.col("ticket_id").isNotNull()).groupBy("ticket_id")
             .agg(F.max(F.struct("changed_at", "change_id", "status")).alias("_last")))
-    resolved = ci_equals("_last.status", "closed") & (F.col("_last.changed_at") >= F.col("_open.created_at"))
-    hours = F.when(resolved, F.timestamp_diff("SECOND", F.col("_open.created_at"), F.col("_last.changed_at")) / F.lit(3600.0))
-    return (opened.join(last, "ticket_id", "left")
-            .select(F.col("_open.user_id").alias("user_id"), month_label("_open.created_at").alias("month"), hours.alias("_hours"))
+    resolved = ci_equals("_last.status", "closed") & (F.col("_last.changed_at") >= F.col("created_at"))
+    hours = F.when(resolved, F.timestamp_diff("SECOND", F.col("created_at"), F.col("_last.changed_at")) / F.lit(3600.0))
+    return (opened_tickets(tickets).join(last, "ticket_id", "left")
+            .select("user_id", month_label("created_at").alias("month"), hours.alias("_hours"))
             .groupBy("user_id", "month")
             .agg(F.count(F.lit(1)).alias("tickets"), F.count("_hours").alias("resolved"),
                  F.avg("_hours").alias("mean_hours"), F.max("_hours").alias("longest_hours")))

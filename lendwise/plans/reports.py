@@ -13,7 +13,7 @@ from lendwise.operators import activity as A
 from lendwise.operators import cleaning as C
 from lendwise.operators import clusters as K
 from lendwise.operators import insights as I
-from lendwise.operators import interest, statements
+from lendwise.operators import interest, monitoring, retention, settlement, statements
 from lendwise.operators import quality as Q
 from lendwise.operators import support as S
 from lendwise.operators import portfolio as P
@@ -436,5 +436,24 @@ def loan_interest_accrual(spark: SparkSession, data_dir: str) -> DataFrame:
     return interest.interest_accrual(t.loans, t.repayments)
 
 
+def instalment_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return settlement.instalment_settlement(t.loan_instalments, t.repayments)
+
+
+def transactions_while_overdue(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return monitoring.transactions_while_overdue(t.users, t.loans, t.repayments, t.account_transactions)
+
+
+def balance_at_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return monitoring.balance_at_ticket(t.users, t.account_transactions, t.support_tickets)
+
+
+def account_silence_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.account_silence_curve(_t(spark, data_dir).account_transactions)
+
+
 __all__ = sorted(n for n, f in list(globals().items())
                  if callable(f) and not n.startswith("_") and getattr(f, "__module__", "") == __name__)

@@ -66,6 +66,23 @@ STATUS_CHANGES = T.StructType([
     T.StructField("changed_at", T.TimestampNTZType()),
 ])
 
+INSTALMENTS = T.StructType([
+    T.StructField("loan_id", T.LongType()),
+    T.StructField("instalment_number", T.IntegerType()),
+    T.StructField("due_date", T.DateType()),
+    T.StructField("principal_due", MONEY),
+    T.StructField("interest_due", MONEY),
+])
+
+TRANSACTION_FEED = T.StructType([
+    T.StructField("message_id", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("amount", MONEY),
+    T.StructField("transaction_type", T.StringType()),
+    T.StructField("transaction_date", T.TimestampNTZType()),
+    T.StructField("received_at", T.TimestampNTZType()),
+])
+
 REPAYMENT_FEED = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("line_number", T.IntegerType()),
@@ -91,6 +108,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "ticket_status_changes": STATUS_CHANGES,
     "adjustments": ADJUSTMENTS,
     "repayment_feed": REPAYMENT_FEED,
+    "loan_instalments": INSTALMENTS,
+    "transaction_feed": TRANSACTION_FEED,
 }
 
 

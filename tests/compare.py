@@ -10,7 +10,8 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["users", "loans", "repayments", "account_transactions", "support_tickets",
-          "adjustments", "repayment_feed", "ticket_status_changes"]
+          "adjustments", "repayment_feed", "ticket_status_changes",
+          "loan_instalments", "transaction_feed"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -6,7 +6,8 @@ import pytest
 from lendwise.session import build_session
 
 LENDING_TABLES = ["users", "loans", "repayments", "account_transactions", "support_tickets",
-                  "adjustments", "repayment_feed", "ticket_status_changes"]
+                  "adjustments", "repayment_feed", "ticket_status_changes",
+          "loan_instalments", "transaction_feed"]
 
 
 def data_root() -> str:

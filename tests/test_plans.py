@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from lendwise.plans import reports
 
-# Their whole-table windows see few rows: distinct values of a count, value ranges, or the ten largest borrowers.
+# Their whole-table windows see few rows: distinct values of a count, value ranges, lifetimes in days, or the ten largest borrowers.
 BOUNDED = {"monthly_activity_rank", "avg_transaction_rank", "ticket_rank", "top_ticket_submitters", "rfm_scores",
-           "borrower_exposure_concentration"}
+           "borrower_exposure_concentration", "account_silence_curve"}
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
 
