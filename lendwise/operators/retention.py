@@ -29,3 +29,35 @@ def account_silence_curve(transactions: DataFrame, as_of="2025-05-01", quiet_day
     at_risk = lifetimes.withColumn("at_risk", F.sum("_accounts").over(longer)).where("fell_silent > 0")
     left = F.product(1 - F.col("fell_silent") / F.col("at_risk")).over(Window.orderBy("days"))
     return at_risk.select("days", "at_risk", "fell_silent", left.alias("still_active"))
+
+
+#: Sketches of 2**SKETCH_BITS registers estimate within about 0.8 % (one standard deviation) and take 16 KB at most.
+SKETCH_BITS = 14
+
+
+def daily_users(transactions: DataFrame) -> DataFrame:
+    """One sketch of the active users per calendar day: (day, users). Sketches of several days or batches can be merged."""
+    return (transactions.where(F.col("user_id").isNotNull() & F.col("transaction_date").isNotNull())
+            .groupBy(F.to_date("transaction_date").alias("day")).agg(F.hll_sketch_agg("user_id", F.lit(SKETCH_BITS)).alias("users")))
+
+
+def active_users(summaries: DataFrame, first_day, last_day) -> DataFrame:
+    """One row with the estimated number of users active from ``first_day`` to ``last_day``, both included."""
+    within = summaries.where(F.col("day").between(as_date(first_day), as_date(last_day)))
+    return within.agg(F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("users")), F.lit(0)).cast("double").alias("active_users"))
+
+
+def rolling_active_users(summaries: DataFrame, first_day="2023-01-01", last_day="2025-04-30", periods: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+    """For every day from ``first_day`` to ``last_day``, the estimated users active in the days up to it: active_1d and so on.
+
+    Each day's sketch is merged into every day that it still counts for. That is work in proportion to the number of
+    days, however many transactions there were.
+    """
+    start, end = as_date(first_day), as_date(last_day)
+    merged = summaries.groupBy("day").agg(F.hll_union_agg("users").alias("users"))
+    ahead = merged.select("users", "day", F.explode(F.sequence(F.lit(0), F.lit(max(periods) - 1))).alias("_age"))
+    ahead = ahead.select("users", "_age", F.date_add("day", F.col("_age")).alias("day")).where(F.col("day").between(start, end))
+    counts = ahead.groupBy("day").agg(*[
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("_age") < n, F.col("users")))).alias(f"active_{n}d") for n in periods])
+    days = summaries.sparkSession.range(1).select(F.explode(F.sequence(start, end)).alias("day"))
+    return days.join(counts, "day", "left").select("day", *[F.coalesce(f"active_{n}d", F.lit(0)).cast("double").alias(f"active_{n}d") for n in periods])

@@ -13,7 +13,7 @@ from lendwise.operators import activity as A
 from lendwise.operators import cleaning as C
 from lendwise.operators import clusters as K
 from lendwise.operators import insights as I
-from lendwise.operators import interest, monitoring, retention, settlement, statements
+from lendwise.operators import forecast, interest, misspelt, monitoring, retention, settlement, statements
 from lendwise.operators import quality as Q
 from lendwise.operators import support as S
 from lendwise.operators import portfolio as P
@@ -455,5 +455,14 @@ def account_silence_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.account_silence_curve(_t(spark, data_dir).account_transactions)
 
 
+def loan_default_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return forecast.loan_default_forecast(t.loans, t.repayments)
+
+
+def misspelt_duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return misspelt.misspelt_duplicates(_t(spark, data_dir).users)
+
+
 __all__ = sorted(n for n, f in list(globals().items())
                  if callable(f) and not n.startswith("_") and getattr(f, "__module__", "") == __name__)
