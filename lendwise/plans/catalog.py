@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwise.plans import accounts, active_users, audit, clean_tables, feed, loan_status, postings, reports, snapshots, views
+from lendwise.plans import accounts, active_users, audit, clean_tables, feed, history, loan_status, postings, reports, snapshots, status_refresh, views
 from lendwise.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -26,6 +26,8 @@ def jobs() -> dict[str, Job]:
         "feed_quarantine": feed.feed_quarantine,
         "clean_lending_tables": clean_tables.clean_lending_tables,
         "merge_duplicate_accounts": accounts.merge_duplicate_accounts,
+        "repayment_history": history.repayment_history,
+        "refresh_loan_status": status_refresh.refresh_loan_status,
         "rolling_active_users": active_users.rolling_active_users,
         "stream_repayment_feed": streams.stream_repayment_feed,
         "stream_same_day_transactions": streams.stream_same_day_transactions,
