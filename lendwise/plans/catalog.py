@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendwise.plans import accounts, active_users, audit, clean_tables, feed, history, loan_status, postings, reports, snapshots, status_refresh, views
 from lendwise.streaming import jobs as streams
+from lendwise.streaming import sessions
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -32,6 +33,7 @@ def jobs() -> dict[str, Job]:
         "stream_repayment_feed": streams.stream_repayment_feed,
         "stream_same_day_transactions": streams.stream_same_day_transactions,
         "stream_monthly_transaction_counts": streams.stream_monthly_transaction_counts,
+        "stream_account_sessions": sessions.stream_account_sessions,
         "stream_rapid_transactions": streams.stream_rapid_transactions,
     }
     for name in reports.__all__:

@@ -8,10 +8,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lendwise.operators import activity, feed, insights
+from lendwise.operators.sessions import account_sessions, rejection
 from lendwise.plans import feed as feed_jobs
 from lendwise.plans import postings, reports, views
 from lendwise.sources import LendingTables
 from lendwise.streaming import jobs as streams
+from lendwise.streaming.sessions import start_session_stream
 from tests.compare import assert_same_rows
 
 
@@ -133,6 +135,21 @@ def test_streams_survive_a_restart_and_late_rows(spark, small_dir):
     assert_same_rows(monitor.current(spark), rows(activity.rapid_transactions(t.account_transactions)))
 
 
+def test_sessions_survive_a_restart_and_late_messages(spark, small_dir, scratch):
+    t = LendingTables(spark, small_dir)
+    folder, files = _land_in_parts(spark, t, "transaction_feed", 5)
+    still_open = []
+    for file in files:  # each message file is read by a new start of the query
+        _arrive([file])
+        _, monitor = start_session_stream(spark, folder, scratch, glob="*.parquet")
+        still_open.append(monitor.open.newest(spark).count())
+    whole = t.transaction_feed
+    assert_same_rows(monitor.current(spark), rows(account_sessions(whole)))
+    assert still_open[-1] < monitor.closed.read(spark).count() / 2
+    set_aside = whole.dropDuplicates().withColumn("reason", rejection()).where("reason IS NOT NULL")
+    assert_same_rows(monitor.rejected.read(spark).select(*set_aside.columns), rows(set_aside))
+
+
 def test_feed_stream_equals_batch_ingest(spark, small_dir):
     work = fresh()
     streams.start_feed_stream(spark, small_dir, work)
