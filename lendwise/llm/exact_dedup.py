@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendwise.llm.frames import map_batches, stored
+from lendwise.llm.frames import by_name, by_number, map_batches, stored
 
 #: Characters that do not count when texts are compared: space, tab, line feed, vertical tab,
 #: form feed, carriage return.
@@ -137,7 +137,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def without_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              prefer_longest: bool = False) -> DataFrame:
     """The rows of ``docs`` that ``exact_duplicates`` keeps, with all their columns."""
-    heads = _compared(docs, docs.columns, id_col, text_col, prefer_longest, heads_only=True)
+    rows, names = by_number(docs)
+    heads = _compared(rows, list(names.values()), names[id_col], names[text_col], prefer_longest, heads_only=True)
     spanning = F.broadcast(_spanning(heads).select("_sha", "_first_task"))
     alone = heads.join(spanning, "_sha", "left").where("_first_task IS NULL OR _first_task = _task")
-    return alone.select(*docs.columns)
+    return by_name(alone, names)

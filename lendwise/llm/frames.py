@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 import lendwise
 from lendwise.session import shared_dir
@@ -49,6 +50,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def by_number(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` with its columns named by number, and these names by the columns' own.
+
+    No column of a caller's table can then clash with one that a job adds.
+    """
+    names = {c: f"c{i}" for i, c in enumerate(df.columns)}
+    return df.toDF(*names.values()), names
+
+
+def by_name(df: DataFrame, names: dict[str, str]) -> DataFrame:
+    """The columns that ``by_number`` renamed, under their own names."""
+    return df.select(*[F.col(number).alias(name) for name, number in names.items()])
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in slices of about SLICE_BYTES of ``column``; a row is never cut."""
     for batch in batches:

@@ -148,12 +148,18 @@ def _unusual(entropy: np.ndarray, letters: np.ndarray) -> np.ndarray:
 
 def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
           per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Learns every language in ``lang_col`` from about ``per_language`` documents each."""
+    """Learns every language in ``lang_col`` from about ``per_language`` documents each.
+
+    A fifth of them is kept aside to find out how unusual a text of that language may be before it is rejected. A language
+    with fewer than LEAST_CALIBRATION such texts gets the limit of the most tolerant other language; if no language has
+    so many, all limits lie half-way from the least usual text to letters drawn at random. If there is nothing to learn
+    from, every text is ``und``.
+    """
     named = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(F.col(id_col), F.lit("sample")).alias("pick"))
     sizes = {r["lang"]: r["count"] for r in named.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no document has both a text and a language to learn from")
+        return LanguageModel([], [], np.zeros(0, np.uint64), np.zeros((0, 0), np.float32))
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, per_language / n))])
     sample = stored(named.where(F.pmod("pick", F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)), "labelled")
     aside = F.pmod(F.shiftright("pick", 20), F.lit(CALIBRATION_SHARE)) == 0
@@ -172,9 +178,11 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
         return map_batches(rows, count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
 
     counts = counted(sample.where(~aside))
-    kept_aside = set(counts["lang"]) == set(sizes)
-    if not kept_aside:  # too few documents
-        counts = counted(sample)
+    few = sorted(set(sizes) - set(counts["lang"]))  # all their texts were kept aside
+    if few:
+        counts = pd.concat([counts, counted(sample.where(F.col("lang").isin(few)))])
+    if not len(counts):  # no text has a letter
+        return LanguageModel([], [], np.zeros(0, np.uint64), np.zeros((0, 0), np.float32))
     counts["gram"] = counts["gram"].to_numpy().view(np.uint64)
     counts = counts.sort_values(["lang", "gram"])
     signs = len(np.unique(counts["gram"].to_numpy() & np.uint64(0xFFFF))) + 1
@@ -184,18 +192,21 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     logs = np.log(np.stack([m.probability(keys) for m in models], 1)).astype(np.float32)
     model = LanguageModel(list(by_lang), models, keys, logs)
     tried = identify(sample.where(aside), model, F.col("lang"), F.col("text")).where("unusual IS NOT NULL").select("doc_id", "lang", "unusual").toPandas()
-    if len(tried):
-        # Without enough texts of a language, half-way from the least usual of all to letters drawn at random.
+    own = {name: tried.loc[(tried["doc_id"] == name) & (tried["lang"] == name), "unusual"] for name in model.languages if name not in few}
+    limits = {name: unusual.quantile(USUAL_SHARE) + MARGIN for name, unusual in own.items() if len(unusual) >= LEAST_CALIBRATION}
+    if limits:
+        model.highest[:] = [limits.get(name, max(limits.values())) for name in model.languages]
+    elif len(tried):
         worst = float(tried["unusual"].max())
         model.highest[:] = worst + max(0.0, float(np.log(signs)) - worst) / 2
-    for i, name in enumerate(model.languages):
-        own = tried.loc[(tried["doc_id"] == name) & (tried["lang"] == name), "unusual"]
-        if kept_aside and len(own) >= LEAST_CALIBRATION:
-            model.highest[i] = own.quantile(USUAL_SHARE) + MARGIN
     return model
 
 
 def _predict(model: LanguageModel, texts: list[str | None]) -> dict[str, pa.Array]:
+    if not model.languages:
+        n = len(texts)
+        return {"lang": pa.array([UNKNOWN] * n, pa.string()), "score": pa.array([0.0] * n), "rejected": pa.array([not any(map(str.isalpha, t or "")) for t in texts], pa.bool_()),
+                "unusual": pa.nulls(n, pa.float64())}
     names = np.array([*model.languages, UNKNOWN], object)
     entropy, letters = model.entropies(texts)
     best = entropy.argmin(1)
@@ -210,7 +221,8 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: Column | str = "doc_
     """The language of every whole text: doc_id, lang, score (0 to 1), rejected, unusual.
 
     A NULL text or one without a letter is ``und``, scores 0 and is rejected. ``rejected`` also marks texts
-    that are much less like their best language than nearly all of its texts kept aside for calibration.
+    that are much less like their best language than nearly all of its texts kept aside for calibration. Where no
+    language was learned, every text is ``und`` with score 0, and only those without a letter are rejected.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendwise.llm.frames import map_batches, slices, stored
+from lendwise.llm.frames import by_name, by_number, map_batches, slices, stored
 from lendwise.llm.words import Words, mix, shingles
 
 SHINGLE_WORDS = 5
@@ -336,5 +336,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that ``near_duplicates`` keeps, with all their columns."""
-    dropped = _classified(docs, id_col, text_col).where("row != first").select(F.col("row").alias("_row"))
-    return docs.join(dropped, _row(id_col, text_col) == F.col("_row"), "left_anti")
+    rows, names = by_number(docs)
+    id_col, text_col = names[id_col], names[text_col]
+    dropped = _classified(rows, id_col, text_col).where("row != first").select(F.col("row").alias("_row"))
+    return by_name(rows.join(dropped, _row(id_col, text_col) == F.col("_row"), "left_anti"), names)

@@ -2,16 +2,17 @@
 
 The ids are those of the ``tokenizers`` library for the same file, special tokens within a text included. The
 merging itself is done by ``tiktoken``, several times faster; it needs only the vocabulary, as the ids of such a
-vocabulary follow the order of its merges.
+vocabulary follow the order of its merges. It cannot divide texts with very long white space; ``tokenizers`` does those.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from functools import partial
+from functools import lru_cache
 
 import tiktoken
+from tokenizers import Tokenizer
 
 #: How byte-level BPE divides a text before merging.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,6 +38,19 @@ def encoding(tokenizer_json: str) -> tiktoken.Encoding:
     return _encodings[key]
 
 
+@lru_cache(maxsize=4)
+def _tokenizer(tokenizer_json: str) -> Tokenizer:
+    return Tokenizer.from_str(tokenizer_json)
+
+
 def encoder(tokenizer_json: str) -> Callable[[str], list[int]]:
     """Gives a text's ids; a special token written out in the text gets its own id."""
-    return partial(encoding(tokenizer_json).encode, allowed_special="all")
+    fast = encoding(tokenizer_json)
+
+    def ids(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:  # white space too long for its pattern
+            return _tokenizer(tokenizer_json).encode(text, add_special_tokens=False).ids
+
+    return ids
