@@ -38,7 +38,8 @@ def publish_latest_transactions_view(spark: SparkSession, data_dir: str,
         CREATE OR REPLACE VIEW `{name}` AS
         WITH last AS (
             SELECT user_id, max(struct(transaction_date, transaction_id, amount)) AS pick
-            FROM (SELECT DISTINCT * FROM ({_live_table(data_dir, "account_transactions")}) WHERE user_id IS NOT NULL)
+            FROM ({_live_table(data_dir, "account_transactions")})
+            WHERE user_id IS NOT NULL
             GROUP BY user_id)
         SELECT u.user_id, concat(u.first_name, ' ', u.last_name) AS full_name,
                last.pick.amount AS last_transaction_amount, last.pick.transaction_date AS transaction_date,
