@@ -256,19 +256,33 @@ def _connect(alike: np.ndarray) -> list[tuple[int, int]]:
     return links
 
 
+def _dealt(members: DataFrame) -> DataFrame:
+    """The ``members`` of buckets in pairs of blocks (i, j), so that any two of different classes meet.
+
+    A bucket's largest class is one already, so its blocks meet only those of the other members: a few strays in a large
+    class cost rows in proportion to the bucket. Every block of other members meets all blocks but itself, whose
+    members are together in each of these pairs.
+    """
+    inside = F.col("class") == F.col("largest.class")
+    others = F.ceil((F.col("n") - F.col("largest.n")) / BLOCK).cast("int")
+    largest = F.ceil(F.col("largest.n") / BLOCK).cast("int")
+    own = F.when(inside, others + F.pmod(F.xxhash64("key"), largest)).otherwise(F.pmod(F.xxhash64("key"), others)).cast("int")
+    blocks = members.select("bucket", "key", "total", "sketch", "class", own.alias("own"),
+                            F.sequence(F.lit(0), F.when(inside, others - 1).otherwise(others + largest - 1)).alias("met"))
+    return (blocks.withColumn("other", F.explode(F.array_remove("met", F.col("own"))))
+            .select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "key", "total", "sketch", "class"))
+
+
 def _links_in_blocks(buckets: DataFrame, classes: DataFrame, texts: DataFrame, idf) -> DataFrame:
     """Links (a, b) that connect all similar members of every bucket which ``classes`` have not made one class."""
     members = buckets.where("size > 2").select("bucket", "key", "total", "sketch", "size").join(classes, "key", "left")
     members = stored(members.withColumn("class", F.coalesce("class", "key")), "members")
     # Several bands often gather the same keys, which then need comparing only once.
     groups = (members.groupBy("bucket", "class").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("key").cast("decimal(20)")).alias("of"))
-              .groupBy("bucket").agg(F.count(F.lit(1)).alias("classes"), F.sum("n").alias("n"), F.sum("of").alias("of")).where("classes > 1"))
-    chosen = groups.groupBy("n", "of").agg(F.min("bucket").alias("bucket")).select("bucket")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    dealt = (members.join(chosen, "bucket")
-             .select("bucket", "key", "total", "sketch", "class", F.pmod(F.xxhash64("key"), blocks).cast("int").alias("own"),
-                     F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-             .select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "key", "total", "sketch", "class"))
+              .groupBy("bucket").agg(F.count(F.lit(1)).alias("classes"), F.sum("n").alias("n"), F.sum("of").alias("of"),
+                                     F.max(F.struct("n", "class")).alias("largest")).where("classes > 1"))
+    chosen = groups.groupBy("n", "of").agg(F.min(F.struct("bucket", "largest")).alias("one")).select("one.*", "n")
+    dealt = _dealt(members.drop("size").join(chosen, "bucket"))
 
     def promising(rows: pa.Table) -> pa.Table:
         """Members that may be similar to one of another class, as their sketches and total weights tell."""

@@ -17,12 +17,13 @@ _MARKERS = r"^\s*(?:>\s?)+"
 
 def _lines(text: Column) -> Column:
     """(level, hash) of every line with a letter or digit."""
-    def line(x: Column) -> Column:
-        markers = F.regexp_extract(x, _MARKERS, 0)
-        plain = F.lower(F.trim(F.regexp_replace(F.regexp_replace(x, _MARKERS, ""), r"\s+", " ")))
-        return F.struct((F.length(markers) - F.length(F.replace(markers, F.lit(">"), F.lit("")))).alias("level"), F.xxhash64(plain).alias("hash"),
-                        plain.rlike(r"[\p{L}\p{N}]").alias("said"))
-    return F.filter(F.transform(F.split(text, "\n"), line), lambda x: x["said"])
+    # One step after the other: Spark would work out a value again for each use within one step.
+    marked = F.transform(F.split(text, "\n"), lambda x: F.struct(x.alias("line"), F.regexp_extract(x, _MARKERS, 0).alias("markers")))
+    plain = F.transform(marked, lambda x: F.struct(
+        F.length(F.regexp_replace(x["markers"], "[^>]", "")).alias("level"),
+        F.lower(F.trim(F.regexp_replace(F.substring(x["line"], F.length(x["markers"]) + 1, F.length(x["line"])), r"\s+", " "))).alias("plain")))
+    said = F.filter(plain, lambda x: x["plain"].rlike(r"[\p{L}\p{N}]"))
+    return F.transform(said, lambda x: F.struct(x["level"], F.xxhash64(x["plain"]).alias("hash")))
 
 
 def own_text(text: Column) -> Column:

@@ -2,7 +2,8 @@
 
 Nothing is assumed to be harmless: the classifier minimises the non-negative positive-unlabelled risk, which
 takes the toxic share that hides in unlabelled text out of its loss. Features are words and beginnings of words
-that toxic examples hold far more often than text at large.
+that toxic examples hold far more often than text at large. All text at large is learned from: each part of it trains
+a copy of the classifier, and the copies are averaged.
 """
 
 from __future__ import annotations
@@ -12,21 +13,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendwise.llm.frames import map_batches, slices, stored
 from lendwise.llm.words import Words
 
-#: About so many confirmed and unlabelled documents are learned from, chosen by a hash of their identifier.
-POSITIVES, UNLABELLED = 10_000, 20_000
+#: About so many confirmed documents are learned from, chosen by a hash of their identifier.
+POSITIVES = 10_000
+#: About so many documents at large train one copy of the classifier.
+PART = 100_000
 FEATURE_BITS = 20
 #: Beginnings of words, in bytes.
 PREFIXES = (4, 5, 6, 7, 8, 9, 10)
 #: Log-likelihood ratio that a feature must reach to count as more frequent among confirmed documents.
 LEAST_RATIO = 24.0
-MOST_FEATURES = 4096
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,20 +58,25 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(self.bias + np.bincount(doc, self.dense[feature], minlength=len(texts)))))
 
 
-@dataclass
 class Rows:
-    """Which of ``n`` documents has which feature, as pairs."""
+    """Documents by the features that they hold; those with the same features are one row with their number as weight."""
 
-    n: int
-    doc: np.ndarray
-    feature: np.ndarray
+    def __init__(self, held: list[bytes], n: list[int]):
+        found = [np.frombuffer(h, "<i4") for h in held]
+        self.share = np.array(n) / sum(n)
+        self.row = np.repeat(np.arange(len(found)), [len(f) for f in found])
+        self.feature = np.concatenate([np.zeros(0, "<i4"), *found])
 
     def scores(self, w: np.ndarray, b: float) -> np.ndarray:
-        return 1 / (1 + np.exp(-(b + np.bincount(self.doc, w[self.feature], minlength=self.n))))
+        return 1 / (1 + np.exp(-(b + np.bincount(self.row, w[self.feature], minlength=len(self.share)))))
+
+    def mean(self, of_row: np.ndarray) -> float:
+        return float(of_row @ self.share)
 
     def gradient(self, of_score: np.ndarray, features: int) -> np.ndarray:
         """Mean gradient of the weights and, last, of the bias."""
-        return np.append(np.bincount(self.feature, of_score[self.doc], minlength=features), of_score.sum()) / self.n
+        each = of_score * self.share
+        return np.append(np.bincount(self.feature, each[self.row], minlength=features), each.sum())
 
 
 def fit(toxic: Rows, unlabelled: Rows, features: int, prior: float, steps: int = 1500, rate: float = 0.1,
@@ -83,7 +90,7 @@ def fit(toxic: Rows, unlabelled: Rows, features: int, prior: float, steps: int =
     mean, square = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
         p, u = toxic.scores(w[:-1], w[-1]), unlabelled.scores(w[:-1], w[-1])
-        loss_if_harmless = [-np.log(np.maximum(1 - x, 1e-12)).mean() for x in (p, u)]
+        loss_if_harmless = [rows.mean(-np.log(np.maximum(1 - x, 1e-12))) for rows, x in ((toxic, p), (unlabelled, u))]
         harmless = unlabelled.gradient(u, features) - prior * toxic.gradient(p, features)
         if loss_if_harmless[1] - prior * loss_if_harmless[0] >= 0:
             g = prior * toxic.gradient(p - 1, features) + harmless
@@ -95,68 +102,73 @@ def fit(toxic: Rows, unlabelled: Rows, features: int, prior: float, steps: int =
     return w[:-1], float(w[-1])
 
 
+def _feature_counts(texts: DataFrame) -> DataFrame:
+    """How many of ``texts`` hold each feature, and (as feature -1) how many there are: (feature, n)."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, n = np.zeros(1 << FEATURE_BITS, np.int64), 0
+        for batch in slices(batches):
+            total += np.bincount(features(batch.column("text"))[1], minlength=len(total))
+            n += batch.num_rows
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"feature": pa.array(np.append(seen, -1)), "n": pa.array(np.append(total[seen], n))})
+
+    return map_batches(texts.select("text"), count, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n"))
+
+
+def _held(texts: DataFrame, chosen: np.ndarray) -> DataFrame:
+    """Which of the ``chosen`` features the texts of each part hold, and how many texts hold just these: (part, held, n)."""
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = np.full(1 << FEATURE_BITS, -1, "<i4")
+        place[chosen] = np.arange(len(chosen))
+        for batch in slices(batches):
+            doc, feature = features(batch.column("text"))
+            at = place[feature]
+            doc, at = doc[at >= 0], at[at >= 0]
+            ends = np.searchsorted(doc, np.arange(batch.num_rows + 1))
+            yield pa.RecordBatch.from_pydict({"part": batch.column("part"), "held": pa.array([at[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())})
+
+    return map_batches(texts.select("part", "text"), pick, "part long, held binary").groupBy("part", "held").agg(F.count(F.lit(1)).alias("n"))
+
+
 def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "toxic") -> ToxicityModel:
-    """Learns from the documents that ``labels`` confirms as toxic and from ``docs`` at large.
+    """Learns from the documents that ``labels`` confirms as toxic and from all of ``docs``.
 
     The toxic share of the labels is taken as that of all text. Without any confirmed document every score is
-    that share, or 0.
+    that share, or 0. About POSITIVES confirmed documents are used, however many there are.
     """
     known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("doc_id")).agg(
         F.max(label_col).alias("toxic"))
     counted = known.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
     prior = min(max(counted["toxic"] / max(counted["n"], 1), 1e-4), 0.9)
-
-    def some(share: float, salt: str) -> Column:
-        return F.pmod(F.xxhash64("doc_id", F.lit(salt)), F.lit(1 << 20)) < int(min(1.0, share) * (1 << 20))
-
-    # About POSITIVES rows, whatever the number of labels.
-    confirmed = known.where("toxic = 1").where(some(POSITIVES / max(counted["toxic"], 1), "toxic")).select("doc_id", F.lit(True).alias("confirmed"))
+    some = F.pmod(F.xxhash64("doc_id", F.lit("toxic")), F.lit(1 << 20)) < int(min(1.0, POSITIVES / max(counted["toxic"], 1)) * (1 << 20))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
-    marked = (texts.withColumn("at_large", F.coalesce(some(UNLABELLED / max(docs.count(), 1), "any"), F.lit(False)))
-              .join(F.broadcast(confirmed), "doc_id", "left").where("confirmed OR at_large"))
-    sample = stored(marked.select("text", F.coalesce("confirmed", F.lit(False)).alias("confirmed"), "at_large"), "sample")
-
-    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, 1 << FEATURE_BITS), np.int64)
-        for batch in slices(batches):
-            doc, feature = features(batch.column("text"))
-            for i, column in enumerate(("confirmed", "at_large")):
-                total[i] += np.bincount(feature[_flags(batch, column)[doc]], minlength=1 << FEATURE_BITS)
-        seen = np.flatnonzero(total.any(0))
-        yield pa.RecordBatch.from_pydict({"feature": pa.array(seen), "p": pa.array(total[0, seen]), "u": pa.array(total[1, seen])})
+    confirmed = stored(texts.join(F.broadcast(known.where("toxic = 1").where(some).select("doc_id")), "doc_id").select("text", F.lit(0).cast("long").alias("part")), "confirmed")
 
-    sizes = sample.agg(F.count(F.when(F.col("confirmed"), 1)).alias("p"), F.count(F.when(F.col("at_large"), 1)).alias("u")).first()
+    counts = (_feature_counts(texts).withColumnRenamed("n", "u")
+              .join(_feature_counts(confirmed).withColumnRenamed("n", "p"), "feature").where("p > 1 OR feature < 0").toPandas().set_index("feature"))
+    sizes = counts.loc[-1] if -1 in counts.index else {"p": 0, "u": 0}
     if not sizes["p"] or not sizes["u"]:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(prior / (1 - prior))))
-    counts = (map_batches(sample, shares, "feature long, p long, u long").groupBy("feature")
-              .agg(F.sum("p").alias("p"), F.sum("u").alias("u")).where("p > 1").toPandas())
+    counts = counts.drop(index=-1)
     expected = sizes["p"] * (counts["u"] + 1) / (sizes["u"] + 1)
     ratio = 2 * (counts["p"] * np.log(counts["p"] / expected) - counts["p"] + expected)
-    enough = counts.assign(ratio=ratio)[(counts["p"] > expected) & (ratio >= LEAST_RATIO)]
-    chosen = np.sort(enough.nlargest(MOST_FEATURES, "ratio")["feature"].to_numpy(np.int64))
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            doc, feature = features(batch.column("text"))
-            at = np.minimum(np.searchsorted(chosen, feature), max(len(chosen) - 1, 0))
-            mine = chosen[at] == feature if len(chosen) else np.zeros(len(feature), bool)
-            ends = np.searchsorted(doc[mine], np.arange(batch.num_rows + 1))
-            yield pa.RecordBatch.from_pydict({"confirmed": batch.column("confirmed"), "at_large": batch.column("at_large"),
-                                              "held": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(at[mine], pa.int32()))})
-
-    picked = map_batches(sample, pick, "confirmed boolean, at_large boolean, held array<int>").toPandas()
-
-    def rows(of: np.ndarray) -> Rows:
-        held = [np.asarray(h, np.int64) for h in picked["held"][of]]
-        return Rows(len(held), np.repeat(np.arange(len(held)), [len(h) for h in held]), np.concatenate([np.zeros(0, np.int64), *held]))
-
-    weights, bias = fit(rows(picked["confirmed"].to_numpy(bool)), rows(picked["at_large"].to_numpy(bool)), len(chosen), prior)
-    return ToxicityModel(chosen, weights, bias)
-
-
-def _flags(batch: pa.RecordBatch, column: str) -> np.ndarray:
-    return batch.column(column).to_numpy(zero_copy_only=False).astype(bool)
+    chosen = np.sort(counts.index[(counts["p"] > expected) & (ratio >= LEAST_RATIO)].to_numpy(np.int64))
+
+    toxic = _held(confirmed, chosen).toPandas()
+    shared = docs.sparkSession.sparkContext.broadcast((toxic["held"].tolist(), toxic["n"].tolist()))
+
+    def train(rows: pa.Table) -> pa.Table:
+        at_large = Rows(rows.column("held").to_pylist(), rows.column("n").to_pylist())
+        weights, bias = fit(Rows(*shared.value), at_large, len(chosen), prior)
+        return pa.table({"n": pa.array([sum(rows.column("n").to_pylist())], pa.int64()), "weights": pa.array([np.append(weights, bias).tolist()])})
+
+    parts = max(round(int(sizes["u"]) / PART), 1)
+    at_large = _held(texts.withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(parts))), chosen)
+    copies = stored(at_large.groupBy("part").applyInArrow(train, "n long, weights array<double>"), "copies")
+    mean = (copies.select("n", F.posexplode("weights").alias("place", "weight")).groupBy("place")
+            .agg((F.sum(F.col("n") * F.col("weight")) / F.sum("n")).alias("weight")).toPandas().sort_values("place")["weight"].to_numpy())
+    return ToxicityModel(chosen, mean[:-1], float(mean[-1]))
 
 
 def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

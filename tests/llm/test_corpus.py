@@ -164,3 +164,57 @@ def test_conversations_keep_messages_with_repeated_or_missing_identifiers(spark)
         ("A pity.", "u", "1", 2, "2"), ("Another text", "u", "2", 0, None), ("Is it done?", "u", "1", 0, None), ("No.", "u", "1", 1, "1"),
         ("Shall we meet?", "t", "1", 0, None), ("Yes.", "t", "1", 1, "1")]
     assert len(got) == 7 and len({r["conversation_key"] for r in got}) == 4
+
+
+def plain_classes(texts: list[str]) -> list[int]:
+    """The first text that each is linked with by a similarity of 0.8 or more of five-word shingles, comparing all pairs."""
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    first = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and first[a] != first[b]:
+                low, high = sorted((first[a], first[b]))
+                first = [low if f == high else f for f in first]
+    return first
+
+
+def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, monkeypatch):
+    # Texts are made up for the test: chains and groups of near copies, dealt in blocks of four.
+    monkeypatch.setattr(near_dedup, "BLOCK", 4)
+    texts = []
+    for base in range(12):
+        words = sentence(base, 300).split()
+        for copy in range(1 + 3 * base):
+            words = [*words]
+            words[(copy * 37) % 300] = f"changed{copy}"
+            texts.append(" ".join(words if base % 2 else [*sentence(base, 300).split(), f"end{copy}"]))
+    got = {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [got[i] for i in range(len(texts))] == plain_classes(texts)
+
+
+def test_strays_in_a_large_class_cost_rows_in_proportion_to_it(spark):
+    def dealt(n):
+        rows = spark.range(n + 2).selectExpr("1 AS bucket", "cast(cast(id AS string) AS binary) AS key", "1D AS total", "binary('') AS sketch",
+                                             f"cast(if(id < {n}, 'a', cast(id AS string)) AS binary) AS class", f"{n + 2}L AS n",
+                                             f"struct({n}L AS n, binary('a') AS class) AS largest")
+        return near_dedup._dealt(rows)
+    assert dealt(100_000).count() < 1.01 * 100_002
+    met = dealt(5000).groupBy("i", "j").agg({"class": "max", "key": "count"}).collect()
+    assert len(met) == 10 and sum(r["count(key)"] for r in met) == 5000 + 2 * 10
+
+
+def test_toxicity_is_learned_in_parts(spark, monkeypatch):
+    # The insult is made up for the test.
+    monkeypatch.setattr(toxicity, "PART", 150)
+    docs = spark.createDataFrame([(i, sentence(i, 60) + (" blorptard" if i % 5 == 0 else "")) for i in range(600)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(300)], "doc_id long, toxic int")
+    scores = toxicity.learn(docs, labels).scores(pa.array([sentence(i, 60) + (" blorptard" if i % 2 else "") for i in range(1000, 1040)]))
+    assert ((scores > 0.7) == (np.arange(40) % 2 == 1)).all()
+
+
+def test_rows_with_equal_features_weigh_as_much_as_they_are():
+    # Features and scores are made up for the test.
+    held = [np.array(h, "<i4").tobytes() for h in ([0, 2], [], [1], [0, 2], [], [])]
+    one, merged = toxicity.Rows(held, [1] * 6), toxicity.Rows(held[:3], [2, 3, 1])
+    toxic = toxicity.Rows([np.array([0], "<i4").tobytes()], [1])
+    assert all(np.allclose(a, b) for a, b in zip(toxicity.fit(toxic, one, 3, 0.1, steps=50), toxicity.fit(toxic, merged, 3, 0.1, steps=50)))
