@@ -42,14 +42,14 @@ def without_space(text: Column) -> Column:
     return text
 
 
-def _groups(rows: pa.Table, first: bool, last: bool, task: int) -> pa.Table:
-    """Results for whole runs of equal texts; the outermost runs of a task are marked as edges."""
+def _groups(rows: pa.Table, counts: np.ndarray, first: bool, last: bool, task: int) -> pa.Table:
+    """Results for whole runs of equal texts, each row standing for ``counts`` rows; a task's outermost runs are marked as edges."""
     starts = np.flatnonzero(rows.column("_new").to_numpy())
     sizes = np.diff(np.append(starts, rows.num_rows))
     run = np.repeat(np.arange(len(starts)), sizes)
     head = np.repeat(starts, sizes)
     out = rows.drop_columns(["_new", "_sha", "_id"])
-    for name, values in (("_keep", pc.take(rows.column("_id"), pa.array(head))), ("_size", pa.array(np.repeat(sizes, sizes))),
+    for name, values in (("_keep", pc.take(rows.column("_id"), pa.array(head))), ("_size", pa.array(np.repeat(np.add.reduceat(counts, starts), sizes))),
                          ("_first", pa.array(head == np.arange(rows.num_rows))),
                          ("_sha", pc.take(rows.column("_sha"), pa.array(head))),
                          ("_edge", pa.array((first & (run == 0)) | (last & (run == len(starts) - 1)))),
@@ -58,9 +58,12 @@ def _groups(rows: pa.Table, first: bool, last: bool, task: int) -> pa.Table:
     return out
 
 
-def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows arrive sorted; a run of equal texts is held back (without ``_body``) until it ends."""
-    task, before, held, first = TaskContext.get().partitionId(), None, None, True
+def _compare_neighbours(batches: Iterator[pa.RecordBatch], heads_only: bool) -> Iterator[pa.Table]:
+    """Rows arrive sorted; a run of equal texts is held back (without ``_body``) until it ends.
+
+    With ``heads_only`` just its first row and the number of rows are held, so that copies take no memory.
+    """
+    task, before, held, counts, first = TaskContext.get().partitionId(), None, None, np.zeros(0, np.int64), True
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -74,13 +77,22 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]
             sha[i] = hashlib.sha256(body[i].as_buffer()).hexdigest()
         rows = pa.Table.from_batches([batch]).drop_columns(["_body"])
         rows = rows.append_column("_new", pa.array(new)).append_column("_sha", pa.array(sha, pa.string()))
+        if heads_only:
+            starts = np.flatnonzero(new)
+            counts[-1:] += starts[0] if len(starts) else len(new)
+            counts = np.append(counts, np.diff(np.append(starts, len(new)))[:len(starts)])
+            if not len(starts):
+                continue
+            rows = rows.filter(pa.array(new))
+        else:
+            counts = np.append(counts, np.ones(len(new), np.int64))
         held = pa.concat_tables([held, rows]) if held is not None else rows
         open_run = int(np.flatnonzero(held.column("_new").to_numpy())[-1])
         if open_run:
-            yield _groups(held.slice(0, open_run), first, False, task)
-            held, first = held.slice(open_run), False
+            yield _groups(held.slice(0, open_run), counts[:open_run], first, False, task)
+            held, counts, first = held.slice(open_run), counts[open_run:], False
     if held is not None:
-        yield _groups(held, first, True, task)
+        yield _groups(held, counts, first, True, task)
 
 
 def _compared(docs: DataFrame, columns: list[str], id_col: str, text_col: str, prefer_longest: bool,
@@ -98,7 +110,7 @@ def _compared(docs: DataFrame, columns: list[str], id_col: str, text_col: str, p
                .select(*columns, "_id", "_body"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _compare_neighbours(batches):
+        for rows in _compare_neighbours(batches, heads_only):
             if heads_only:
                 rows = rows.filter(rows.column("_first"))
             yield from rows.combine_chunks().to_batches()

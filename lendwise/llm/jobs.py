@@ -66,9 +66,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudo_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
-    """How well every document reads to a network trained on all of them."""
+    """How well every document reads to a network trained on all of them: its log-probability for each character, and the sum."""
     tokens = masked_lm.tokenized(_table(spark, folder, "documents"), tokenizer_file())
-    return masked_lm.score(tokens, masked_lm.train(tokens))
+    return masked_lm.score(tokens, masked_lm.train(tokens)).select("doc_id", F.col("per_char").alias("score"), "log_likelihood", "n_chars")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -218,3 +218,23 @@ def test_rows_with_equal_features_weigh_as_much_as_they_are():
     one, merged = toxicity.Rows(held, [1] * 6), toxicity.Rows(held[:3], [2, 3, 1])
     toxic = toxicity.Rows([np.array([0], "<i4").tobytes()], [1])
     assert all(np.allclose(a, b) for a, b in zip(toxicity.fit(toxic, one, 3, 0.1, steps=50), toxicity.fit(toxic, merged, 3, 0.1, steps=50)))
+
+
+def test_exact_duplicates_equal_plain_groups(spark):
+    # Texts are made up for the test; groups of copies run over several Arrow batches and tasks.
+    rng = np.random.default_rng(5)
+    texts = [f"text {k}" + " " * int(rng.integers(3)) if (k := int(rng.integers(40))) > 9 else "much  the same" for _ in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    groups: dict[str, list[int]] = {}
+    for i, t in enumerate(texts):
+        groups.setdefault(t.replace(" ", ""), []).append(i)
+    want = {i: (min(g, key=lambda j: (-len(texts[j]), j)), len(g)) for g in groups.values() for i in g}
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        got = exact_dedup.exact_duplicates(docs, prefer_longest=True).collect()
+        heads = exact_dedup.without_exact_duplicates(docs, prefer_longest=True).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert {r["doc_id"]: (r["keep_id"], r["group_size"]) for r in got} == want
+    assert sorted(r["doc_id"] for r in heads) == sorted(r["doc_id"] for r in got if r["kept"]) == sorted({keep for keep, _ in want.values()})
