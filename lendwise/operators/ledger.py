@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 from lendwise.functions import end_date
 
 
-def distinct_loans(loans: DataFrame) -> DataFrame:
+def distinct_loans(loans: DataFrame, partitions: int | None = None) -> DataFrame:
     """Loans with exact repeated rows counted once.
 
     Every remaining row is a loan, so one ``loan_id`` can still appear on
     several rows when its amount or borrower differs. Rows are hashed by
     ``loan_id`` first: that partitioning satisfies the de-duplication and is
-    reused by the joins on ``loan_id`` that follow, saving one shuffle.
+    reused by the joins on ``loan_id`` that follow, saving one shuffle. Adaptive
+    execution keeps a given number of ``partitions``, for work that takes long
+    on small rows.
     """
-    return loans.repartition("loan_id").dropDuplicates()
+    keyed = loans.repartition(partitions, "loan_id") if partitions else loans.repartition("loan_id")
+    return keyed.dropDuplicates()
 
 
 def repayment_totals(repayments: DataFrame) -> DataFrame:

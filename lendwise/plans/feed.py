@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from lendwise.operators.feed import QUARANTINE_COLUMNS, TYPED_COLUMNS, merge_fee
 from lendwise.plans import tables
 from lendwise.session import shared_dir
 from lendwise.sources import LendingTables
+from lendwise.sources.schemas import PARSED_LINE
 from lendwise.sources.tables import table_path
 
 
@@ -16,17 +19,24 @@ def _committed_paths(spark: SparkSession, base: str, kind: str) -> list[str]:
     return [c["path"] for c in tables.commits(spark, base) if c["kind"] == kind]
 
 
-def loaded_rows(spark: SparkSession, base: str, kind: str = "rows") -> DataFrame | None:
-    paths = _committed_paths(spark, base, kind)
-    return spark.read.parquet(*paths) if paths else None
+def loaded_lines(spark: SparkSession, base: str) -> DataFrame | None:
+    """All lines loaded so far, as ``parse_feed_lines`` returns them."""
+    paths = _committed_paths(spark, base, "lines")
+    return reduce(DataFrame.unionByName, [spark.read.schema(PARSED_LINE).parquet(path) for path in paths]) if paths else None
+
+
+def loaded_rows(spark: SparkSession, base: str) -> DataFrame | None:
+    """Typed repayment rows of all valid lines loaded so far."""
+    lines = loaded_lines(spark, base)
+    return None if lines is None else lines.where("outcome = 'valid'").select(*TYPED_COLUMNS)
 
 
 def run_ingest(spark: SparkSession, feed: DataFrame, base: str) -> dict[str, str] | None:
-    """Load the feed files not loaded before; commit typed rows, quarantine and file list.
+    """Load the feed files not loaded before; commit their parsed lines and file list.
 
-    A file is loaded as a whole: the run writes typed rows and quarantined
-    lines of all new files into fresh folders and commits them together
-    with the names of those files. A rerun, or a restart after a stop,
+    A file is loaded as a whole: the run parses the lines of all new files
+    once, writes them into a fresh folder, apart by outcome, and commits them
+    together with the names of those files. A rerun, or a restart after a stop,
     finds them committed and loads nothing twice; a stopped run left only
     uncommitted folders, so nothing is lost either. Returns the committed
     entries, or None when there was nothing new.
@@ -40,16 +50,10 @@ def run_ingest(spark: SparkSession, feed: DataFrame, base: str) -> dict[str, str
     if not new_files.limit(1).collect():
         return None
     version = tables.new_version()
-    parsed = parse_feed_lines(new_lines)
-    rows_path = f"{base}/rows/{version}"
-    quarantine_path = f"{base}/quarantine/{version}"
-    files_path = f"{base}/files/{version}"
-    (parsed.where(F.col("outcome") == "valid").select(*TYPED_COLUMNS)
-     .write.mode("errorifexists").parquet(rows_path))
-    (parsed.where(F.col("outcome") == "quarantined").select(*QUARANTINE_COLUMNS)
-     .write.mode("errorifexists").parquet(quarantine_path))
-    new_files.write.mode("errorifexists").parquet(files_path)
-    entries = {"rows": rows_path, "quarantine": quarantine_path, "files": files_path}
+    entries = {kind: f"{base}/{kind}/{version}" for kind in ("lines", "files")}
+    (parse_feed_lines(new_lines).where("outcome != 'skipped'")
+     .write.mode("errorifexists").partitionBy("outcome").parquet(entries["lines"]))
+    new_files.write.mode("errorifexists").parquet(entries["files"])
     tables.commit(spark, base, version, entries)
     return entries
 
@@ -57,9 +61,9 @@ def run_ingest(spark: SparkSession, feed: DataFrame, base: str) -> dict[str, str
 def ingest_repayment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed repayment rows of every valid feed line under ``data_dir``, as loaded."""
     feed = LendingTables(spark, data_dir).repayment_feed
-    base = f"{shared_dir(spark)}/ingest_repayment_feed/{tables.fingerprint(table_path(data_dir, 'repayment_feed'))}"
+    base = f"{shared_dir(spark)}/repayment_feed_lines/{tables.fingerprint(table_path(data_dir, 'repayment_feed'))}"
     run_ingest(spark, feed, base)
-    return loaded_rows(spark, base).select(*TYPED_COLUMNS)
+    return loaded_rows(spark, base)
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

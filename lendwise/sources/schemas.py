@@ -99,6 +99,10 @@ FEED_REPAYMENT = T.StructType([
     T.StructField("repayment_date", T.DateType()),
 ])
 
+# Any line of a repayment file once parsed: typed values if valid, else the line and what is wrong with it.
+PARSED_LINE = T.StructType([*FEED_REPAYMENT.fields, T.StructField("line", T.StringType()), T.StructField("reason", T.StringType()),
+                            T.StructField("outcome", T.StringType())])
+
 SCHEMAS: dict[str, T.StructType] = {
     "users": USERS,
     "loans": LOANS,

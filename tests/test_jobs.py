@@ -34,7 +34,7 @@ def test_ingest_loads_each_file_once(spark, medium_dir):
     loaded = feed_jobs.loaded_rows(spark, base)
     parsed = feed.parse_feed_lines(lines)
     assert loaded.count() == parsed.where(F.col("outcome") == "valid").count()
-    quarantined = spark.read.parquet(first["quarantine"])
+    quarantined = feed_jobs.loaded_lines(spark, base).where("outcome = 'quarantined'")
     skipped = parsed.where(F.col("outcome") == "skipped").count()
     assert loaded.count() + quarantined.count() + skipped == lines.count()
     assert quarantined.where(F.col("reason").isNull()).count() == 0
