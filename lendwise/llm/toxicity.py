@@ -24,6 +24,8 @@ from lendwise.llm.words import Words
 POSITIVES = 10_000
 #: About so many documents at large train one copy of the classifier.
 PART = 100_000
+#: About so many documents at large are read in a step; the steps go through all of a part again and again.
+BATCH = 4096
 FEATURE_BITS = 20
 #: Beginnings of words, in bytes.
 PREFIXES = (4, 5, 6, 7, 8, 9, 10)
@@ -61,9 +63,9 @@ class ToxicityModel:
 class Rows:
     """Documents by the features that they hold; those with the same features are one row with their number as weight."""
 
-    def __init__(self, held: list[bytes], n: list[int]):
+    def __init__(self, held: list[bytes], n: np.ndarray):
         found = [np.frombuffer(h, "<i4") for h in held]
-        self.share = np.array(n) / sum(n)
+        self.n, self.share = n, n / n.sum()
         self.row = np.repeat(np.arange(len(found)), [len(f) for f in found])
         self.feature = np.concatenate([np.zeros(0, "<i4"), *found])
 
@@ -79,16 +81,26 @@ class Rows:
         return np.append(np.bincount(self.feature, each[self.row], minlength=features), each.sum())
 
 
-def fit(toxic: Rows, unlabelled: Rows, features: int, prior: float, steps: int = 1500, rate: float = 0.1,
+def batches_of(held: list[bytes], n: np.ndarray) -> list[Rows]:
+    """All documents in batches of about BATCH; those with the same features are dealt evenly."""
+    batches = max(round(n.sum() / BATCH), 1)
+    turn = np.arange(len(n))
+    weights = (n // batches + ((turn + b) % batches < n % batches) for b in range(batches))
+    return [Rows([held[i] for i in np.flatnonzero(w)], w[w > 0]) for w in weights if w.any()]
+
+
+def fit(toxic: Rows, at_large: list[Rows], features: int, prior: float, steps: int = 1500, rate: float = 0.1,
         decay: float = 1e-5) -> tuple[np.ndarray, float]:
     """Logistic weights and bias by non-negative positive-unlabelled risk; ``prior`` is the toxic share of unlabelled text.
 
     The risk on harmless text is that of unlabelled text less what its toxic share adds. While this estimate is
-    negative, which only overfitting can bring about, its gradient is turned round.
+    negative, which only overfitting can bring about, its gradient is turned round. Each step reads one batch of
+    ``at_large``, and steps grow smaller towards the end.
     """
     w = np.append(np.zeros(features), np.log(prior / (1 - prior)))
     mean, square = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
+        unlabelled = at_large[step % len(at_large)]
         p, u = toxic.scores(w[:-1], w[-1]), unlabelled.scores(w[:-1], w[-1])
         loss_if_harmless = [rows.mean(-np.log(np.maximum(1 - x, 1e-12))) for rows, x in ((toxic, p), (unlabelled, u))]
         harmless = unlabelled.gradient(u, features) - prior * toxic.gradient(p, features)
@@ -98,7 +110,7 @@ def fit(toxic: Rows, unlabelled: Rows, features: int, prior: float, steps: int =
             g = -harmless
         g[:-1] += decay * w[:-1]
         mean, square = 0.9 * mean + 0.1 * g, 0.99 * square + 0.01 * g * g
-        w -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
+        w -= rate * (1 - (step - 1) / steps) * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
     return w[:-1], float(w[-1])
 
 
@@ -156,15 +168,15 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     chosen = np.sort(counts.index[(counts["p"] > expected) & (ratio >= LEAST_RATIO)].to_numpy(np.int64))
 
     toxic = _held(confirmed, chosen).toPandas()
-    shared = docs.sparkSession.sparkContext.broadcast((toxic["held"].tolist(), toxic["n"].tolist()))
+    shared = docs.sparkSession.sparkContext.broadcast((toxic["held"].tolist(), toxic["n"].to_numpy(np.int64)))
 
     def train(rows: pa.Table) -> pa.Table:
-        at_large = Rows(rows.column("held").to_pylist(), rows.column("n").to_pylist())
-        weights, bias = fit(Rows(*shared.value), at_large, len(chosen), prior)
-        return pa.table({"n": pa.array([sum(rows.column("n").to_pylist())], pa.int64()), "weights": pa.array([np.append(weights, bias).tolist()])})
+        n = rows.column("n").to_numpy()
+        weights, bias = fit(Rows(*shared.value), batches_of(rows.column("held").to_pylist(), n), len(chosen), prior)
+        return pa.table({"n": pa.array([n.sum()], pa.int64()), "weights": pa.array([np.append(weights, bias).tolist()])})
 
     parts = max(round(int(sizes["u"]) / PART), 1)
-    at_large = _held(texts.withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(parts))), chosen)
+    at_large = _held(texts.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts))), chosen)
     copies = stored(at_large.groupBy("part").applyInArrow(train, "n long, weights array<double>"), "copies")
     mean = (copies.select("n", F.posexplode("weights").alias("place", "weight")).groupBy("place")
             .agg((F.sum(F.col("n") * F.col("weight")) / F.sum("n")).alias("weight")).toPandas().sort_values("place")["weight"].to_numpy())

@@ -215,11 +215,19 @@ def test_toxicity_is_learned_in_parts(spark, monkeypatch):
 def test_rows_with_equal_features_weigh_as_much_as_they_are():
     # Features and scores are made up for the test.
     held = [np.array(h, "<i4").tobytes() for h in ([0, 2], [], [1], [0, 2], [], [])]
-    one, merged = toxicity.Rows(held, [1] * 6), toxicity.Rows(held[:3], [2, 3, 1])
-    toxic = toxicity.Rows([np.array([0], "<i4").tobytes()], [1])
+    one, merged = toxicity.batches_of(held, np.ones(6, int)), toxicity.batches_of(held[:3], np.array([2, 3, 1]))
+    toxic = toxicity.Rows([np.array([0], "<i4").tobytes()], np.array([1]))
     assert all(np.allclose(a, b) for a, b in zip(toxicity.fit(toxic, one, 3, 0.1, steps=50), toxicity.fit(toxic, merged, 3, 0.1, steps=50)))
 
 
+def test_batches_hold_every_document_once(monkeypatch):
+    monkeypatch.setattr(toxicity, "BATCH", 10)
+    n = np.array([1, 57, 3, 1, 1, 30, 7])
+    batches = toxicity.batches_of([np.array([i], "<i4").tobytes() for i in range(7)], n)
+    assert len(batches) == 10 and max(b.n.sum() for b in batches) <= 12
+    assert (sum(np.bincount(b.feature, b.n, minlength=7) for b in batches) == n).all()
+
+
 def test_exact_duplicates_equal_plain_groups(spark):
     # Texts are made up for the test; groups of copies run over several Arrow batches and tasks.
     rng = np.random.default_rng(5)
