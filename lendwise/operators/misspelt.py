@@ -23,7 +23,8 @@ def misspelt_duplicates(users: DataFrame, max_edits: int = 1) -> DataFrame:
     If two texts are so close, then deleting at most ``max_edits`` characters from each leaves a common rest. So every
     distinct text is stored under the hashes of all its rests, texts that share one are compared in full, and nothing
     else is. The number of rests grows with the length to the power of ``max_edits``. Equal accounts are one text until
-    the pairs are written out.
+    the pairs are written out. The rests take many times the room of the accounts, so they are always sorted and merged:
+    Spark would judge them by the size of the accounts and send them whole to every executor.
     """
     whole = F.concat_ws(_BORDER, *[F.lower(c) for c in NAMES])
     complete = F.col("first_name").isNotNull() & F.col("last_name").isNotNull() & (F.col("email") != "")
@@ -35,7 +36,7 @@ def misspelt_duplicates(users: DataFrame, max_edits: int = 1) -> DataFrame:
     a, b = texts.select(F.col("_text").alias("_a"), "_rest"), texts.select(F.col("_text").alias("_b"), "_rest")
     parts = [F.split(c, _BORDER) for c in ("_a", "_b")]
     edits = sum((F.levenshtein(parts[0][i], parts[1][i]) for i in range(len(NAMES))), F.lit(0))
-    close = a.join(b, "_rest").where("_a < _b").select("_a", "_b").distinct().withColumn("edits", edits).where(F.col("edits") <= max_edits)
+    close = a.join(b.hint("merge"), "_rest").where("_a < _b").select("_a", "_b").distinct().withColumn("edits", edits).where(F.col("edits") <= max_edits)
     left, right = (accounts.select(F.col("user_id").alias(i), F.col("_text").alias(t)) for i, t in (("_i", "_a"), ("_j", "_b")))
     different = close.join(left, "_a").join(right, "_b").select("_i", "_j", "edits")
     equal = left.join(right, F.col("_a") == F.col("_b")).where("_i < _j").select("_i", "_j", F.lit(0).alias("edits"))

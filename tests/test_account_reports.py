@@ -6,7 +6,7 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
-from lendwise.operators import forecast, misspelt, retention
+from lendwise.operators import activity, clusters, forecast, misspelt, monitoring, portfolio, retention
 from lendwise.plans import active_users, reports
 from lendwise.sources import LendingTables
 
@@ -88,3 +88,8 @@ def test_active_users_from_daily_summaries(spark, medium_dir, scratch):
     year = days[(days.d >= dt.date(2024, 1, 1)) & (days.d <= dt.date(2024, 12, 31))].user_id.nunique()
     assert abs(retention.active_users(stored, "2024-01-01", "2024-12-31").first()[0] - year) <= 0.05 * year
     assert retention.active_users(stored, "1990-01-01", "1990-12-31").first()[0] == 0
+
+
+def test_misspelt_accounts_are_not_sent_whole_to_every_task(spark, small_dir):
+    plan = misspelt.misspelt_duplicates(LendingTables(spark, small_dir).users)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [_rest" in plan and "BroadcastHashJoin [_rest" not in plan
