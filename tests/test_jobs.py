@@ -135,6 +135,13 @@ def test_streams_survive_a_restart_and_late_rows(spark, small_dir):
     assert_same_rows(monitor.current(spark), rows(activity.rapid_transactions(t.account_transactions)))
 
 
+def test_stored_transactions_take_few_files(spark, small_dir):
+    _, monitor = streams.start_rapid_transaction_stream(spark, small_dir, fresh())
+    stored = monitor.rows.read(spark)
+    months = stored.select(F.trunc("transaction_date", "month")).distinct().count()
+    assert len(stored.inputFiles()) <= months * streams.FILES_A_MONTH
+
+
 def test_sessions_survive_a_restart_and_late_messages(spark, small_dir, scratch):
     t = LendingTables(spark, small_dir)
     folder, files = _land_in_parts(spark, t, "transaction_feed", 5)
