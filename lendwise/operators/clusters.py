@@ -1,15 +1,14 @@
 """Accounts that belong to one person: connected components over shared contacts.
 
 Accounts are linked when their normalised emails or phones are equal.
-Components are found by label propagation on the bipartite graph of
-accounts and contact values: every account starts with its own id; each
-round a contact takes the smallest label among its accounts and each
-account the smallest label among its contacts, then labels jump to the
-label of their label (pointer jumping), which shortens long chains
-quickly. Each round is a few aggregations and joins, combined on the map
-side, so a contact shared by a huge number of accounts is not one task.
-Rounds continue until no label changes; the labels are checkpointed
-every round so the plan does not grow.
+Every shared contact is stood for by the smallest id among its accounts.
+An account with two contacts links their ids, and only these links, which
+are few and hold two numbers each, are followed round by round: a label
+takes the smallest label that a link leads to, then the label of its label
+(pointer jumping), which shortens long chains quickly. Rounds continue
+until both ends of every link agree; the labels are checkpointed every
+round so the plan does not grow. Contacts are aggregated on the map side
+first, so one shared by a huge number of accounts is not one task.
 """
 
 from __future__ import annotations
@@ -37,34 +36,42 @@ def normalised_phone(phone: Column) -> Column:
 
 def contact_links(users: DataFrame) -> DataFrame:
     """(user_id, contact) pairs, one per usable normalised email or phone."""
-    emails = users.select("user_id", F.concat(F.lit("e:"), normalised_email(F.col("email"))).alias("contact"))
-    phones = users.select("user_id", F.concat(F.lit("p:"), normalised_phone(F.col("phone"))).alias("contact"))
-    return emails.unionByName(phones).where(F.col("contact").isNotNull() & F.col("user_id").isNotNull()).distinct()
+    emails = F.concat(F.lit("e:"), normalised_email(F.col("email")))
+    phones = F.concat(F.lit("p:"), normalised_phone(F.col("phone")))
+    return (users.where(F.col("user_id").isNotNull()).select("user_id", F.explode(F.array(emails, phones)).alias("contact"))
+            .where(F.col("contact").isNotNull()))
 
 
-def connected_labels(links: DataFrame) -> DataFrame:
-    """(user_id, label): the smallest user_id reachable through shared contacts."""
-    spark = links.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = links.checkpoint()
-    labels = links.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint()
+def smallest_linked(links: DataFrame) -> DataFrame:
+    """(id, label) for every id in the pairs ``a``, ``b`` of ``links``: the smallest id that they lead to, either way."""
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    labels = both.select(F.col("a").alias("id")).distinct().withColumn("label", F.col("id")).checkpoint()
     while True:
-        by_contact = links.join(labels, "user_id").groupBy("contact").agg(F.min("label").alias("clabel"))
-        spread = (links.join(by_contact, "contact").groupBy("user_id").agg(F.min("clabel").alias("label")))
-        parent = spread.select(F.col("user_id").alias("_p"), F.col("label").alias("_pl"))
-        jumped = (spread.join(parent, spread["label"] == parent["_p"], "left")
-                  .select("user_id", F.least("label", F.coalesce("_pl", "label")).alias("label")))
-        new_labels = jumped.checkpoint()
-        changed = (new_labels.join(labels.withColumnRenamed("label", "_old"), "user_id")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
+        ends = (both.join(labels.select(F.col("id").alias("a"), F.col("label").alias("_own")), "a")
+                .join(labels.select(F.col("id").alias("b"), F.col("label").alias("_other")), "b").where("_other < _own"))
+        # The id that a label names moves as well, and with it all that carry the label.
+        lower = (ends.select(F.explode(F.array("a", "_own")).alias("id"), "_other").groupBy("id").agg(F.min("_other").alias("_lower"))
+                 .checkpoint())
+        if lower.isEmpty():
             return labels
+        moved = labels.join(lower, "id", "left").select("id", F.least("label", "_lower").alias("label"))
+        labels = (moved.join(moved.select(F.col("id").alias("label"), F.col("label").alias("_next")), "label")
+                  .select("id", F.col("_next").alias("label")).checkpoint())
+
+
+def connected_labels(links: DataFrame) -> DataFrame:
+    """(user_id, label) of accounts that share a contact: the smallest user_id reachable through shared contacts."""
+    ensure_checkpoint_dir(links.sparkSession)
+    shared = links.groupBy("contact").agg(F.min("user_id").alias("_first"), F.max("user_id").alias("_last")).where("_first < _last")
+    members = (links.join(shared.select("contact", "_first"), "contact")
+               .groupBy("user_id").agg(F.min("_first").alias("a"), F.collect_set("_first").alias("_all")).checkpoint())
+    labels = smallest_linked(members.select("a", F.explode("_all").alias("b")).where("a < b"))
+    return (members.join(labels.withColumnRenamed("id", "a"), "a", "left")
+            .select("user_id", F.coalesce("label", "a").alias("label")))
 
 
 def duplicate_user_clusters(users: DataFrame) -> DataFrame:
     """Accounts in clusters of two or more, with the cluster's smallest id and its size."""
     labels = connected_labels(contact_links(users))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (labels.join(sizes.where(F.col("cluster_size") >= 2), "label")
-            .select("user_id", F.col("label").alias("cluster_id"), "cluster_size"))
+    return labels.join(sizes, "label").select("user_id", F.col("label").alias("cluster_id"), "cluster_size")

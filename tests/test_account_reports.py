@@ -93,3 +93,9 @@ def test_active_users_from_daily_summaries(spark, medium_dir, scratch):
 def test_misspelt_accounts_are_not_sent_whole_to_every_task(spark, small_dir):
     plan = misspelt.misspelt_duplicates(LendingTables(spark, small_dir).users)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin [_rest" in plan and "BroadcastHashJoin [_rest" not in plan
+
+
+def test_only_accounts_that_share_a_contact_are_followed(spark):
+    chain = [(i, f"c{k}") for i in range(40) for k in (i * 7 % 40, (i * 7 + 1) % 40) if k]  # every contact but c0 links two accounts
+    links = spark.createDataFrame([*chain, (90, "alone"), (91, "x"), (92, "x"), (92, "y")], "user_id long, contact string")
+    assert sorted(map(tuple, clusters.connected_labels(links).collect())) == [*((i, 0) for i in range(40)), (91, 91), (92, 91)]
