@@ -72,19 +72,21 @@ def balance_at_ticket(users: DataFrame, transactions: DataFrame, tickets: DataFr
 
     ``account_balance`` holds at ``as_of``; credits and debits after the ticket are undone. Tickets are sorted in
     among the movements of the same account and day. What came before that day is taken from daily totals, so no
-    task holds more than one account's movements of a day. Both columns are NULL for unknown accounts and undated tickets.
+    task must hold more than one account's movements of a day: all movements are dealt by account and day, once, and
+    repeated rows are dropped there. Both columns are NULL for unknown accounts and undated tickets.
     """
     opened = opened_tickets(tickets)
     credit, debit = ci_equals("transaction_type", "credit"), ci_equals("transaction_type", "debit")
     amount = F.coalesce("amount", F.lit(0)).cast(MONEY_SUM)
-    movements = (distinct_transactions(transactions).where((credit | debit) & (F.col("transaction_date") < as_timestamp(as_of)))
-                 .join(opened.select("user_id").distinct(), "user_id", "left_semi")
-                 .select("user_id", F.col("transaction_date").alias("_at"), F.when(credit, amount).otherwise(-amount).alias("_moved"),
-                         F.struct("transaction_date", "transaction_id").alias("_txn"), F.lit(None).cast("long").alias("ticket_id")))
+    movements = (transactions.where(F.col("user_id").isNotNull() & (credit | debit) & (F.col("transaction_date") < as_timestamp(as_of)))
+                 .withColumn("_at", F.col("transaction_date")))
     asked = opened.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull()).select(
-        "user_id", F.col("created_at").alias("_at"), F.lit(0).cast(MONEY_SUM).alias("_moved"),
-        F.lit(None).cast("struct<transaction_date:timestamp_ntz,transaction_id:long>").alias("_txn"), "ticket_id")
-    events = movements.unionByName(asked).withColumn("_day", F.to_date("_at"))
+        "user_id", F.col("created_at").alias("_at"), "ticket_id")
+    moved = F.when(credit, amount).when(debit, -amount).otherwise(0).cast(MONEY_SUM)
+    events = (distinct_transactions(movements.unionByName(asked, allowMissingColumns=True).withColumn("_day", F.to_date("_at"))
+                                    .repartition("user_id", "_day"))
+              .select("user_id", "_day", "_at", "ticket_id", moved.alias("_moved"),
+                      F.when(F.col("transaction_id").isNotNull(), F.struct("transaction_date", "transaction_id")).alias("_txn")))
     so_far = Window.partitionBy("user_id", "_day").orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     today = events.select("user_id", "_day", "ticket_id", F.sum("_moved").over(so_far).alias("_moved_today"),
                           F.max("_txn").over(so_far).alias("_last_today")).where(F.col("ticket_id").isNotNull())

@@ -99,3 +99,9 @@ def test_only_accounts_that_share_a_contact_are_followed(spark):
     chain = [(i, f"c{k}") for i in range(40) for k in (i * 7 % 40, (i * 7 + 1) % 40) if k]  # every contact but c0 links two accounts
     links = spark.createDataFrame([*chain, (90, "alone"), (91, "x"), (92, "x"), (92, "y")], "user_id long, contact string")
     assert sorted(map(tuple, clusters.connected_labels(links).collect())) == [*((i, 0) for i in range(40)), (91, 91), (92, 91)]
+
+
+def test_a_busy_accounts_movements_are_not_gathered_in_one_task(spark, small_dir):
+    t = LendingTables(spark, small_dir)
+    plan = monitoring.balance_at_ticket(t.users, t.account_transactions, t.support_tickets)._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" not in plan and "REPARTITION_BY_COL" in plan
