@@ -105,3 +105,25 @@ def test_a_busy_accounts_movements_are_not_gathered_in_one_task(spark, small_dir
     t = LendingTables(spark, small_dir)
     plan = monitoring.balance_at_ticket(t.users, t.account_transactions, t.support_tickets)._jdf.queryExecution().executedPlan().toString()
     assert "LeftSemi" not in plan and "REPARTITION_BY_COL" in plan
+
+
+@pytest.fixture()
+def busy_account(spark):
+    """One account with 40 transactions on each of 10 days and 10 instalments on each of 8 days: 32,000 pairs."""
+    loans = spark.createDataFrame([(1, 5)], "loan_id long, user_id long")
+    repayments = spark.range(80).selectExpr("id AS repayment_id", "1L AS loan_id", "date_add(DATE'2025-04-01', CAST(id % 8 AS INT)) AS repayment_date")
+    transactions = spark.range(400).selectExpr("id AS transaction_id", "id - id + 5 AS user_id",
+                                               "CAST(date_add(DATE'2025-04-01', CAST(id % 10 AS INT)) AS TIMESTAMP_NTZ) AS transaction_date")
+    return loans, repayments, transactions
+
+
+def largest_share(df) -> float:
+    """The share of all rows that the busiest task writes."""
+    counts = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)
+
+
+def test_pairs_of_a_busy_account_are_written_by_many_tasks(spark, busy_account):
+    loans, repayments, transactions = busy_account
+    recent = activity.recent_activity_pairs(transactions, loans, repayments)
+    assert recent.count() == 32_000 and largest_share(recent) < 0.7
