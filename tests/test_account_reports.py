@@ -123,7 +123,10 @@ def largest_share(df) -> float:
     return max(counts) / sum(counts)
 
 
-def test_pairs_of_a_busy_account_are_written_by_many_tasks(spark, busy_account):
+def test_pairs_of_a_busy_account_are_written_by_many_tasks(spark, busy_account, monkeypatch):
     loans, repayments, transactions = busy_account
     recent = activity.recent_activity_pairs(transactions, loans, repayments)
     assert recent.count() == 32_000 and largest_share(recent) < 0.7
+    monkeypatch.setattr(portfolio, "PAIRS_A_PART", 1000)
+    rapid = portfolio.rapid_repayments(loans, repayments, transactions)
+    assert rapid.count() == 32_000 - 8 and largest_share(rapid) < 0.7
