@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lendwise.functions import as_date, as_timestamp, ci_equals, days_between, end_date
 from lendwise.operators.activity import MONEY_SUM, distinct_transactions
+from lendwise.operators.expand import tasks_for
 from lendwise.operators.ledger import distinct_loans
 from lendwise.operators.support import opened_tickets
 
@@ -84,7 +85,7 @@ def balance_at_ticket(users: DataFrame, transactions: DataFrame, tickets: DataFr
         "user_id", F.col("created_at").alias("_at"), "ticket_id")
     moved = F.when(credit, amount).when(debit, -amount).otherwise(0).cast(MONEY_SUM)
     events = (distinct_transactions(movements.unionByName(asked, allowMissingColumns=True).withColumn("_day", F.to_date("_at"))
-                                    .repartition("user_id", "_day"))
+                                    .repartition(tasks_for(transactions.sparkSession, None), "user_id", "_day"))
               .select("user_id", "_day", "_at", "ticket_id", moved.alias("_moved"),
                       F.when(F.col("transaction_id").isNotNull(), F.struct("transaction_date", "transaction_id")).alias("_txn")))
     so_far = Window.partitionBy("user_id", "_day").orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)

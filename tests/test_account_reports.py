@@ -104,7 +104,7 @@ def test_only_accounts_that_share_a_contact_are_followed(spark):
 def test_a_busy_accounts_movements_are_not_gathered_in_one_task(spark, small_dir):
     t = LendingTables(spark, small_dir)
     plan = monitoring.balance_at_ticket(t.users, t.account_transactions, t.support_tickets)._jdf.queryExecution().executedPlan().toString()
-    assert "LeftSemi" not in plan and "REPARTITION_BY_COL" in plan
+    assert "LeftSemi" not in plan and "REPARTITION_BY_NUM" in plan
 
 
 @pytest.fixture()
