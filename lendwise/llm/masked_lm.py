@@ -27,6 +27,8 @@ HIDDEN = 32
 STEP = 4096
 #: The copies are averaged after these sixteenths of the texts; early ones bring them close to each other.
 ROUNDS = ((0, 1), (1, 4), (4, 16))
+#: The square roots of the frequencies in a group of tokens add up to about this.
+GROUP_SHARE = 2.0
 #: Smaller corpora are read again until so many tokens were seen, but at most MOST_PASSES times.
 LEAST_TOKENS, MOST_PASSES = 4_000_000, 100
 #: Rows of the network that are averaged together.
@@ -66,24 +68,42 @@ def count_tokens(tokens: DataFrame) -> DataFrame:
 def _shares(inputs: np.ndarray, rows: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Softmax of ``inputs @ rows.T`` before it is divided by its sums, these sums, and the targets' log-probabilities."""
     scores = inputs @ rows.T
-    np.minimum(scores, 60, out=scores)
-    np.maximum(scores, -60, out=scores)
-    found = scores[np.arange(len(target)), target]
+    scores.clip(-60, 60, out=scores)
+    found = scores.ravel()[_places(target, rows)]
     np.exp(scores, out=scores)
     sums = scores @ np.ones(len(rows), np.float32)
     return scores, sums, found - np.log(sums)
 
 
+def _places(target: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Where each input's target is among the scores of all inputs for ``rows``."""
+    return np.arange(0, len(target) * len(rows), len(rows)) + target
+
+
 def _changes(shares: np.ndarray, sums: np.ndarray, inputs: np.ndarray, rows: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Gradients of the targets' negative log-probabilities for ``inputs`` and for ``rows``."""
-    shares[np.arange(len(target)), target] -= sums
+    shares.ravel()[_places(target, rows)] -= sums
     part = (1 / sums)[:, None]
     return (shares @ rows) * part, shares.T @ (inputs * part)
 
 
+def _tanh(x: np.ndarray) -> np.ndarray:
+    """``np.tanh`` in place, by way of the faster ``np.exp``; beyond 9 it is 1 in single precision."""
+    x.clip(-9, 9, out=x)
+    x *= 2
+    np.exp(x, out=x)
+    x += 1
+    np.divide(-2, x, out=x)
+    x += 1
+    return x
+
+
 class TokenNetwork:
     """Neighbours' vectors, weighted by place -> hidden layer -> a group of tokens -> the token in that group.
 
+    A token is compared with all groups and with its group's members. Common tokens are in small groups and rare ones
+    in large groups, so that these are few comparisons for most of a text.
+
     All weights are rows of one array. The hidden layer's last value is always 1, so that the last column holds
     the biases. Tokens that the corpus lacks share one entry and are predicted as one.
     """
@@ -92,18 +112,19 @@ class TokenNetwork:
         order = np.lexsort((tokens, -n))
         self.tokens, n = tokens[order], np.append(n[order], 1)
         self.unseen = len(self.tokens)  # its entry; the one after it stands for a text's boundary
-        self.width = int(np.ceil(np.sqrt(len(n))))
-        groups = -(-len(n) // self.width)
-        sizes = [len(n) + 1, 2 * SIDE + 1, groups, groups * self.width]
+        # Comparisons are fewest if a group's size is inverse to the square root of its tokens' frequency.
+        share = np.sqrt(n / n.sum())
+        self.group = np.unique((np.cumsum(share) - share) // GROUP_SHARE, return_inverse=True)[1].astype(np.uint16)
+        self.edges = np.searchsorted(self.group, np.arange(int(self.group[-1]) + 2))
+        sizes = [len(n) + 1, 2 * SIDE + 1, len(self.edges) - 1, len(n)]
         self.starts = np.cumsum([0, *sizes])
         self.weights = np.random.default_rng(seed).normal(0, 0.1, (self.starts[-1], HIDDEN)).astype(np.float32)
         self.squares = np.full(len(self.weights), 1e-6, np.float32)
         near, place, outer, inner = self._parts(self.weights)
         place[:] = 1 / SIDE
         place[SIDE] = 0  # the token itself is masked; its row is the hidden layer's bias
-        padded = np.append(n, np.zeros(len(inner) - len(n), np.int64))
-        inner[:, -1] = np.where(padded > 0, np.log(np.maximum(padded, 1) / n.sum()), -1e4)
-        outer[:, -1] = np.log(padded.reshape(groups, -1).sum(1) / n.sum())
+        inner[:, -1] = np.log(n / n.sum())
+        outer[:, -1] = np.log(np.add.reduceat(n, self.edges[:-1]) / n.sum())
 
     def _parts(self, rows: np.ndarray) -> list[np.ndarray]:
         return [rows[a:b] for a, b in zip(self.starts, self.starts[1:])]
@@ -117,7 +138,7 @@ class TokenNetwork:
         text = np.append(text, np.full(SIDE, -1))
         entry = np.full(max(int(found.max(initial=0)), int(self.tokens.max(initial=0))) + 1, self.unseen)
         entry[self.tokens] = np.arange(len(self.tokens))
-        out = np.full(len(text), self.unseen + 1)
+        out = np.full(len(text), self.unseen + 1, np.min_scalar_type(self.unseen + 1))  # short numbers are sorted faster
         out[text >= 0] = entry[found]
         return out, text
 
@@ -127,51 +148,56 @@ class TokenNetwork:
         n = len(entries) - 2 * SIDE
         # A row for each hidden value, so that neighbours are long successive slices.
         vectors, sides = np.ascontiguousarray(near[entries].T), [i for i in range(2 * SIDE + 1) if i != SIDE]
-        hidden = np.repeat(place[SIDE][:, None], n, 1)
+        # As wide as ``vectors``: rows of a power of two are slow to transpose, as they compete for the same cache lines.
+        hidden, part = np.empty_like(vectors)[:, :n], np.empty_like(vectors)[:, :n]
+        hidden[:] = place[SIDE][:, None]
         for i in sides:
-            hidden += vectors[:, i:i + n] * place[i][:, None]
-        hidden = np.ascontiguousarray(np.tanh(hidden, out=hidden).T)
+            hidden += np.multiply(vectors[:, i:i + n], place[i][:, None], out=part)
+        hidden = np.ascontiguousarray(_tanh(hidden).T)
         hidden[:, -1] = 1
         target = entries[SIDE:SIDE + n]
         kept = np.flatnonzero(target <= self.unseen)
-        kept = kept[np.argsort((target[kept] // self.width).astype(np.uint16), kind="stable")]
-        group, within = np.divmod(target[kept], self.width)
+        kept = kept[np.argsort(self.group[target[kept]], kind="stable")]
+        group = self.group[target[kept]]
+        within = target[kept] - self.edges[group]
         some, out = hidden[kept], np.zeros(n, np.float32)
         shares, sums, found = _shares(some, outer, group)
         if rate:
-            back, change = _changes(shares, sums, some, outer, group)
-        edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)] if len(group) else [0]
-        for a, b in zip(edges, edges[1:]):
-            first = int(group[a]) * self.width
-            tokens = inner[first:first + self.width]
+            changes = np.zeros((len(outer) + len(inner), HIDDEN), np.float32)
+            back, changes[:len(outer)] = _changes(shares, sums, some, outer, group)
+        ends = np.searchsorted(group, np.arange(len(self.edges), dtype=group.dtype)).tolist()
+        for a, b, first, last in zip(ends, ends[1:], self.edges.tolist(), self.edges[1:].tolist()):
+            if a == b:
+                continue
+            tokens = inner[first:last]
             shares, sums, logs = _shares(some[a:b], tokens, within[a:b])
             found[a:b] += logs
             if rate:
-                to_hidden, to_tokens = _changes(shares, sums, some[a:b], tokens, within[a:b])
+                to_hidden, changes[len(outer) + first:len(outer) + last] = _changes(shares, sums, some[a:b], tokens, within[a:b])
                 back[a:b] += to_hidden
-                self._learn(slice(self.starts[3] + first, self.starts[3] + first + self.width), to_tokens, rate)
         out[kept] = found
         if rate and len(kept):
-            self._learn(slice(self.starts[2], self.starts[3]), change, rate)
-            before = np.zeros_like(hidden)
-            before[kept] = back * (1 - some * some)
-            before = np.ascontiguousarray(before.T)
-            to_near, to_place = np.zeros_like(vectors), np.empty_like(place)
+            self._learn(slice(self.starts[2], self.starts[4]), changes, rate)
+            rows = np.zeros_like(hidden)
+            rows[kept] = back * (1 - some * some)
+            before = np.empty_like(vectors)[:, :n]
+            before[:] = rows.T
+            to_place = np.column_stack([np.correlate(v, b, "valid") for v, b in zip(vectors, before)])
             to_place[SIDE] = before.sum(1)
+            to_near = np.zeros_like(vectors)
             for i in sides:
-                to_near[:, i:i + n] += before * place[i][:, None]
-                to_place[i] = np.einsum("ij,ij->i", before, vectors[:, i:i + n])
+                to_near[:, i:i + n] += np.multiply(before, place[i][:, None], out=part)
             order = np.argsort(entries, kind="stable")
             ordered = entries[order]
             first = np.flatnonzero(np.diff(ordered, prepend=-1))
             self._learn(slice(self.starts[1], self.starts[2]), to_place, rate)
-            self._learn(ordered[first], np.add.reduceat(to_near.T[order], first, axis=0), rate)
+            self._learn(ordered[first], np.add.reduceat(to_near.take(order, axis=1), first, axis=1).T, rate)
         return out
 
     def _learn(self, rows: slice | np.ndarray, change: np.ndarray, rate: float) -> None:
         """Adagrad with one step size for each row."""
-        self.squares[rows] += (change * change).mean(1)
-        self.weights[rows] -= rate * change / np.sqrt(self.squares[rows])[:, None]
+        self.squares[rows] += np.einsum("ij,ij->i", change, change) / HIDDEN
+        self.weights[rows] -= change * (rate / np.sqrt(self.squares[rows]))[:, None]
 
     def read_all(self, entries: np.ndarray, rate: float = 0.0) -> np.ndarray:
         """``read`` in steps, for all entries but SIDE on both ends."""

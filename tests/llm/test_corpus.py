@@ -129,6 +129,33 @@ def test_masked_model_tells_order_digits_and_accents_apart(spark):
     assert all(got[0] > got[i] + 1 for i in (1, 2, 3))
 
 
+def test_masked_model_equals_a_plain_version():
+    rng = np.random.default_rng(3)
+    texts = [rng.geometric(0.05, size).astype("<u4") for size in (400, 1, 0, 37)]
+    tokens, n = np.unique(np.concatenate(texts), return_counts=True)
+    network = masked_lm.TokenNetwork(tokens, n)
+    entries, text = network.entries([t.tobytes() for t in texts])
+    network.read_all(entries, 0.1)
+    got = network.read_all(entries)
+
+    near, place, outer, inner = np.split(network.weights.astype(float), network.starts[1:-1])
+    side = masked_lm.SIDE
+    for i in np.flatnonzero(text >= 0):
+        hidden = np.tanh(place[side] + sum(near[entries[i + k]] * place[side + k] for k in range(-side, side + 1) if k))
+        hidden[-1] = 1
+        groups, members = np.exp(outer @ hidden), np.exp(inner @ hidden)
+        share = groups[network.group] / groups.sum() * members / np.bincount(network.group, members)[network.group]
+        assert abs(share.sum() - 1) < 1e-9 and abs(got[i - side] - np.log(share[entries[i]])) < 1e-3
+
+
+def test_masked_model_compares_common_tokens_with_few_others():
+    n = 10_000_000 // np.arange(1, 20_001)
+    network = masked_lm.TokenNetwork(np.arange(len(n)), n)
+    sizes = np.bincount(network.group)
+    compared = len(sizes) + (sizes[network.group[:-1]] * n).sum() / n.sum()
+    assert compared < 1.6 * np.sqrt(len(n))  # groups of equal size need twice the root
+
+
 def test_main_text():
     page = """<html><body><nav><a>Menu, one.</a></nav><header>Site</header><div class="cookie-notice">We use cookies.</div>
         <article><h1>Title</h1><p>First &amp; long   paragraph, with marks.<p>Short.</p><div class="comments"><p>Nice, thanks!</p></div></article>
