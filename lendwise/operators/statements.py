unusual_transactions: split only busy accounts by day

Symptom: The report shuffled about fifteen times as much data as it read, and the excess grew with the number of accounts.
Evidence: Every account was split by day, so quiet accounts had nearly one daily total per transaction. These totals were shuffled three times, and each transaction travelled twice, once for entering the 30 days and once for leaving them. On 3 million transactions (0.04 GB) the job wrote 581 MB of shuffle data and read 655 MB.
Fix: Only accounts with more than 10,000 transactions, at most 10,000 of them, are split by day and need daily totals. All others are dealt whole, once, and a transaction becomes its two changes only after that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1249 -> 702 s, shuffle 6.13 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 0.47 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 604 -> 541 MB; at 6 GB of input CPU 5642 -> 2815 s, shuffle 37.58 -> 10.47 GB, spill 0.00 -> 0.00 GB, read 7.20 -> 2.83 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1201 -> 679 s, shuffle 5.76 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 0.46 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 570 -> 508 MB.

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwise.functions import as_date, ci_equals, double_ratio
-from lendwise.operators.activity import MONEY_SUM, distinct_transactions
+from lendwise.operators.activity import MONEY_SUM, distinct_transactions, with_busy
 
 
 def monthly_statements(users: DataFrame, transactions: DataFrame, last_month: str = "2025-04") -> DataFrame:
@@ -44,31 +44,36 @@ def unusual_transactions(transactions: DataFrame, days: int = 30, min_prior: int
     """Transactions above ``factor`` times the mean of the account's transactions in the ``days`` before.
 
     Every transaction adds its amount to a running sum when it happens and takes it out again ``days`` later,
-    so the sum of all changes before an instant covers exactly the transactions in reach. The running sum is
-    the account's total up to the day plus the changes earlier that day; no task holds more than one
-    account's changes of one day. Transactions at the same instant do not count for each other.
+    so the sum of all changes before an instant covers exactly the transactions in reach. A task holds all
+    changes of an account at once, but only one day's of a busy account, whose running sum is its total up to
+    the day plus the changes earlier that day. Transactions at the same instant do not count for each other.
     """
-    txns = distinct_transactions(transactions).where(
-        F.col("user_id").isNotNull() & F.col("amount").isNotNull() & F.col("transaction_date").isNotNull())
-    row = F.struct("transaction_id", "transaction_date")
-    enters = txns.select("user_id", F.col("transaction_date").alias("_at"), "amount", F.lit(1).alias("_n"), row.alias("_txn"))
-    leaves = txns.select("user_id", (F.col("transaction_date") + F.make_dt_interval(F.lit(days))).alias("_at"),
-                         (-F.col("amount")).cast("decimal(18,2)").alias("amount"), F.lit(-1).alias("_n"), F.lit(None).cast(
-                             txns.select(row.alias("r")).schema["r"].dataType).alias("_txn"))
-    changes = enters.unionByName(leaves).withColumn("_day", F.to_date("_at"))
-    in_day = ((F.hour("_at") * 60 + F.minute("_at")).cast("bigint") * 60_000_000
-              + (F.date_part(F.lit("SECOND"), F.col("_at")) * 1_000_000).cast("bigint"))
-    earlier = Window.partitionBy("user_id", "_day").orderBy("_micros").rangeBetween(Window.unboundedPreceding, -1)
-    today = changes.withColumn("_micros", in_day).select(
-        "*", F.sum("amount").over(earlier).alias("_sum_today"), F.sum("_n").over(earlier).alias("_n_today")).where("_txn IS NOT NULL")
+    txns = with_busy(distinct_transactions(transactions).where(
+        F.col("user_id").isNotNull() & F.col("amount").isNotNull() & F.col("transaction_date").isNotNull()), transactions)
+    end = F.col("transaction_date") + F.make_dt_interval(F.lit(days))
+    changes = F.inline(F.array(
+        F.struct(F.col("transaction_date").alias("_at"), F.col("amount").alias("_change"), F.lit(1).alias("_n")),
+        F.struct(end.alias("_at"), (-F.col("amount")).cast("decimal(18,2)").alias("_change"), F.lit(-1).alias("_n"))))
+
+    def busy_day(at: str | Column) -> Column:
+        return F.when(F.col("_busy"), F.to_date(at))
+
+    # Transactions are dealt before they become two changes each; those of busy accounts go to both days.
+    dealt = txns.select("transaction_id", "user_id", "amount", "transaction_date", "_busy", F.explode(
+        F.array_distinct(F.array(busy_day("transaction_date"), busy_day(end)))).alias("_day")).repartition("user_id", "_day")
+    earlier = ("OVER (PARTITION BY user_id, _day ORDER BY _at "
+               "RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '0.000001' SECOND PRECEDING)")
+    today = dealt.select("*", changes).where(busy_day("_at").eqNullSafe(F.col("_day"))).select(
+        "*", F.expr(f"sum(_change) {earlier}").alias("_sum_today"), F.expr(f"sum(_n) {earlier}").alias("_n_today")).where("_n = 1")
     before = Window.partitionBy("user_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    until = (changes.groupBy("user_id", "_day").agg(F.sum("amount").alias("_s"), F.sum("_n").alias("_c"))
+    until = (txns.where("_busy").select("user_id", changes).groupBy("user_id", F.to_date("_at").alias("_day"))
+             .agg(F.sum("_change").alias("_s"), F.sum("_n").alias("_c"))
              .select("user_id", "_day", F.sum("_s").over(before).alias("_sum_before"), F.sum("_c").over(before).alias("_n_before")))
     total = (F.coalesce("_sum_today", F.lit(0)) + F.coalesce("_sum_before", F.lit(0))).cast(MONEY_SUM)
     count = F.coalesce("_n_today", F.lit(0)) + F.coalesce("_n_before", F.lit(0))
-    return (today.join(until, ["user_id", "_day"])
+    return (today.join(until, ["user_id", "_day"], "left")
             .withColumn("_total", total).withColumn("prior_transactions", count.cast("bigint"))
             .where((F.col("prior_transactions") >= min_prior) & (F.col("_total") > 0)
                    & (F.col("amount") * F.col("prior_transactions") > F.lit(factor) * F.col("_total")))
-            .select("_txn.transaction_id", "user_id", "amount", "_txn.transaction_date", "prior_transactions",
+            .select("transaction_id", "user_id", "amount", "transaction_date", "prior_transactions",
                     double_ratio("_total", "prior_transactions").alias("prior_mean")))

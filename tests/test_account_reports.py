@@ -2,13 +2,16 @@
 
 import datetime as dt
 import itertools
+import random
+from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
 
-from lendwise.operators import activity, clusters, forecast, misspelt, monitoring, portfolio, retention
+from lendwise.operators import activity, clusters, forecast, misspelt, monitoring, portfolio, retention, statements
 from lendwise.plans import active_users, reports
 from lendwise.sources import LendingTables
+from lendwise.sources.schemas import TRANSACTIONS
 
 
 def ranked_right(rows) -> float:
@@ -107,6 +110,42 @@ def test_a_busy_accounts_movements_are_not_gathered_in_one_task(spark, small_dir
     assert "LeftSemi" not in plan and "REPARTITION_BY_NUM" in plan
 
 
+@pytest.fixture(scope="module")
+def movements(spark):
+    """Three accounts with 300, 60 and 12 transactions in 90 days, some at the same instant, some rows twice, and odd rows."""
+    rng, start = random.Random(5), dt.datetime(2025, 1, 1)
+    rows = [(i, user, D(rng.choice(["-3.00", "1.00", "2.50", "90.00", "400.00"])), rng.choice(["credit", "Debit", "fee", None]),
+             start + dt.timedelta(hours=6 * rng.randrange(360), microseconds=rng.randrange(2)))
+            for user, n in ((1, 300), (2, 60), (3, 12)) for i in range(n)]
+    odd = [(1, None, D("9.00"), "credit", start), (2, 1, None, "debit", start), (3, 1, D("9.00"), "credit", None), (4, 9, D("9.00"), "credit", start)]
+    return spark.createDataFrame(rows + rows[::7] + odd, TRANSACTIONS)
+
+
+def plain_unusual(rows, days: int, factor: int):
+    known = {r for r in map(tuple, rows) if None not in (r[1], r[2], r[4])}
+    for i, user, amount, _, at in known:
+        prior = [r[2] for r in known if r[1] == user and at - dt.timedelta(days) <= r[4] < at]
+        if len(prior) >= 10 and sum(prior) > 0 and amount * len(prior) > factor * sum(prior):
+            yield i, user, amount, at, len(prior), float(sum(prior)) / len(prior)
+
+
+@pytest.mark.parametrize("busy", [0, 100, 10_000])
+def test_unusual_transactions_equal_a_plain_comparison(movements, monkeypatch, busy):
+    monkeypatch.setattr(activity, "BUSY", busy)
+    for days in (30, 5):
+        want = sorted(plain_unusual(movements.collect(), days, 3))
+        assert len(want) > 10 and sorted(map(tuple, statements.unusual_transactions(movements, days, factor=3).collect())) == want
+
+
+def test_only_busy_accounts_are_split_by_day(movements, monkeypatch):
+    plan = statements.unusual_transactions(movements)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" not in plan and plan.count("RepartitionByExpression [user_id") == 1
+    monkeypatch.setattr(activity, "BUSY", 100)
+    monkeypatch.setattr(activity, "MOST_BUSY", 1)
+    marked = activity.with_busy(movements, movements).where("_busy").select("user_id").distinct().collect()
+    assert [r["user_id"] for r in marked] == [1]
+
+
 @pytest.fixture()
 def busy_account(spark):
     """One account with 40 transactions on each of 10 days and 10 instalments on each of 8 days: 32,000 pairs."""
