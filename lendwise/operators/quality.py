load_csv_tables: count the distinct values of each column apart

Symptom: Profiling the loaded tables spilled to disk.
Evidence: The distinct values of all columns were counted in one aggregation, which copies every row once per column and keeps the values of all columns in each task. On 3 million transactions the busiest task held 235 MB. On tables ten times larger (0.78 GB) the profile alone spilled 318 MB.
Fix: Each column is read and its equal values are counted apart from the others. A table is still read once in all, column by column, and a task holds the values of one column.
Effect: at 1 GB of input CPU 1203 -> 676 s, shuffle 0.97 -> 0.78 GB, spill 0.77 -> 0.00 GB, read 4.41 -> 4.42 GB, longest task 30 -> 10 s, peak JVM execution memory of a task 872 -> 268 MB; at 6 GB of input CPU 3626 -> 2802 s, shuffle 5.27 -> 4.46 GB, spill 5.65 -> 1.40 GB, read 27.21 -> 27.23 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 1074 -> 705 MB; with hot keys, at 1 GB of input CPU 854 -> 812 s, shuffle 0.96 -> 0.77 GB, spill 0.77 -> 0.00 GB, read 4.35 -> 4.37 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 872 -> 268 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,15 +29,20 @@ def describe_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFr
 
 
 def column_profile(df: DataFrame, name: str) -> DataFrame:
-    """One row per column: its type, rows, NULLs, distinct values and, for texts, characters; in one scan."""
-    def profile(field: T.StructField) -> Column:
-        c = F.col(field.name)
+    """One row per column: its type, rows, NULLs, distinct values and, for texts, characters.
+
+    Every column is read and its equal values are counted apart from the others, so a task holds values of one column only.
+    """
+    def profile(field: T.StructField) -> DataFrame:
         text = isinstance(field.dataType, T.StringType)
-        return F.struct(
+        rows, none = F.col("_rows"), F.lit(0)
+        return df.groupBy(F.col(field.name).alias("_value")).agg(F.count(F.lit(1)).alias("_rows")).agg(
+            F.coalesce(F.sum(rows), none).alias("rows"), F.coalesce(F.sum(F.when(F.isnull("_value"), rows)), none).alias("nulls"),
+            F.count("_value").alias("distinct_values"),
+            (F.coalesce(F.sum(F.length("_value") * rows), none) if text else F.lit(None)).cast("bigint").alias("characters")).select(
             F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"), F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.count(F.lit(1)).alias("rows"), (F.count(F.lit(1)) - F.count(c)).alias("nulls"), F.count_distinct(c).alias("distinct_values"),
-            (F.coalesce(F.sum(F.length(c)), F.lit(0)) if text else F.lit(None)).cast("bigint").alias("characters"))
-    return df.agg(F.array(*[profile(f) for f in df.schema.fields]).alias("columns")).select(F.inline("columns"))
+            "rows", "nulls", "distinct_values", "characters")
+    return reduce(DataFrame.unionByName, map(profile, df.schema.fields))
 
 
 def completeness(df: DataFrame, cols: dict[str, str], total_name: str = "total_rows") -> DataFrame:

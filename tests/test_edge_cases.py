@@ -203,3 +203,16 @@ def test_cleaning_steps_compose_and_are_idempotent(spark):
                                     TICKETS)
     twice = cleaning.normalize_ticket_status(cleaning.normalize_ticket_status(tickets))
     assert [r["status"] for r in twice.orderBy("ticket_id").collect()] == ["Pending ", "", None]
+
+
+def test_column_profile_counts_every_column_apart(spark):
+    # Made-up tickets: a repeated row, an empty text, surrounding spaces and letters outside the basic plane.
+    rows = [(1, 7, "ünï 😀", "Open", T(2025, 1, 1)), (1, 7, "ünï 😀", "Open", T(2025, 1, 1)), (2, None, "", "open", None), (3, 7, " ", None, None)]
+    got = quality.column_profile(spark.createDataFrame(rows, TICKETS), "support_tickets")
+    assert [tuple(r) for r in got.collect()] == [
+        ("support_tickets", "ticket_id", "bigint", 4, 0, 3, None), ("support_tickets", "user_id", "bigint", 4, 1, 1, None),
+        ("support_tickets", "issue", "string", 4, 0, 3, 11), ("support_tickets", "status", "string", 4, 1, 2, 12),
+        ("support_tickets", "created_at", "timestamp_ntz", 4, 2, 1, None)]
+    assert "Expand" not in got._jdf.queryExecution().executedPlan().toString()  # no row is copied once per column
+    empty = quality.column_profile(spark.createDataFrame([], TICKETS), "support_tickets").collect()
+    assert [tuple(r)[3:] for r in empty] == [(0, 0, 0, 0 if c in ("issue", "status") else None) for c in TICKETS.names]
