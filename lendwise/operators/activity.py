balance_at_ticket: split only busy accounts by day

Symptom: The report shuffled about six times as much data as it read.
Evidence: All accounts were split by day and took what they moved on other days from daily totals. For quiet accounts there is nearly one total per movement, and the totals were shuffled twice. The movements were also dealt twice, once for the totals and once for the tickets. On 3 million transactions and 150,000 tickets (0.05 GB) the job wrote 299 MB of shuffle data and read 304 MB.
Fix: Only accounts with more than 10,000 movements and tickets, at most 10,000 of them, are split by day and need daily totals. All others are dealt whole, once. Tickets travel in the columns of the movements.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 793 -> 486 s, shuffle 3.08 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.11 GB, longest task 23 -> 6 s, peak JVM execution memory of a task 201 -> 157 MB; at 6 GB of input CPU 2714 -> 1294 s, shuffle 18.40 -> 5.65 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 6.64 GB, longest task 31 -> 7 s, peak JVM execution memory of a task 487 -> 436 MB; with hot keys, at 1 GB of input CPU 659 -> 476 s, shuffle 2.91 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.09 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 161 -> 161 MB.

@@ -16,9 +16,9 @@ from lendwise.operators.sequence import first_rows, with_previous
 
 DEFAULT_AS_OF = dt.date(2025, 5, 1)
 MONEY_SUM = "decimal(38,2)"
-#: An account with more transactions than this is busy: its transactions are dealt to many tasks.
+#: An account with more rows than this is busy: its rows are dealt to many tasks.
 BUSY = 10_000
-#: So many accounts are busy at most, those with the most transactions, so the list stays small for tables of any size.
+#: So many accounts are busy at most, those with the most rows, so the list stays small for tables of any size.
 MOST_BUSY = 10_000
 
 
@@ -27,9 +27,9 @@ def distinct_transactions(transactions: DataFrame) -> DataFrame:
     return transactions.dropDuplicates()
 
 
-def with_busy(df: DataFrame, transactions: DataFrame) -> DataFrame:
-    """``df`` with the column ``_busy``: TRUE for accounts with so many transactions that one task should not hold them all, else NULL."""
-    counts = transactions.groupBy("user_id").agg(F.count(F.lit(1)).alias("_count")).where(F.col("_count") > BUSY)
+def with_busy(df: DataFrame, rows: DataFrame) -> DataFrame:
+    """``df`` with the column ``_busy``: TRUE for accounts with so many of ``rows`` that one task should not hold them all, else NULL."""
+    counts = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("_count")).where(F.col("_count") > BUSY)
     busy = counts.orderBy(F.desc("_count"), "user_id").limit(MOST_BUSY).select("user_id", F.lit(True).alias("_busy"))
     return df.join(F.broadcast(busy), "user_id", "left")
 

@@ -1,7 +1,7 @@
 """What accounts did while they owed money, and where they stood when they asked for help.
 
 Both look up the state of an account at the time of an event. The busiest account holds a large share of all
-transactions, so every lookup is split by account and period.
+transactions, so its lookups are split by period.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwise.functions import as_date, as_timestamp, ci_equals, days_between, end_date
-from lendwise.operators.activity import MONEY_SUM, distinct_transactions
+from lendwise.operators.activity import MONEY_SUM, distinct_transactions, with_busy
 from lendwise.operators.expand import tasks_for
 from lendwise.operators.ledger import distinct_loans
 from lendwise.operators.support import opened_tickets
@@ -72,32 +72,39 @@ def balance_at_ticket(users: DataFrame, transactions: DataFrame, tickets: DataFr
     """Each ticket with the account's balance and latest movement at the moment it was opened.
 
     ``account_balance`` holds at ``as_of``; credits and debits after the ticket are undone. Tickets are sorted in
-    among the movements of the same account and day. What came before that day is taken from daily totals, so no
-    task must hold more than one account's movements of a day: all movements are dealt by account and day, once, and
-    repeated rows are dropped there. Both columns are NULL for unknown accounts and undated tickets.
+    among the movements of the same account, or of the same account and day if the account is busy. What a busy
+    account moved on other days is taken from daily totals, so no task must hold more than one day of it. All
+    movements are dealt once, and repeated rows are dropped there. Both columns are NULL for unknown accounts and
+    undated tickets.
     """
     opened = opened_tickets(tickets)
     credit, debit = ci_equals("transaction_type", "credit"), ci_equals("transaction_type", "debit")
-    amount = F.coalesce("amount", F.lit(0)).cast(MONEY_SUM)
-    movements = (transactions.where(F.col("user_id").isNotNull() & (credit | debit) & (F.col("transaction_date") < as_timestamp(as_of)))
-                 .withColumn("_at", F.col("transaction_date")))
+    amount = F.coalesce("amount", F.lit(0)).cast("decimal(18,2)")
+    movements = transactions.where(F.col("user_id").isNotNull() & (credit | debit) & (F.col("transaction_date") < as_timestamp(as_of)))
+    # Tickets join the movements as rows without a type, with their own ids and times.
     asked = opened.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull()).select(
-        "user_id", F.col("created_at").alias("_at"), "ticket_id")
-    moved = F.when(credit, amount).when(debit, -amount).otherwise(0).cast(MONEY_SUM)
-    events = (distinct_transactions(movements.unionByName(asked, allowMissingColumns=True).withColumn("_day", F.to_date("_at"))
+        "user_id", F.col("created_at").alias("transaction_date"), F.col("ticket_id").alias("transaction_id"))
+    is_ticket = F.col("transaction_type").isNull()
+    both = movements.unionByName(asked, allowMissingColumns=True)
+    moved = F.when(credit, amount).when(debit, -amount).otherwise(0).cast("decimal(18,2)")
+    events = (distinct_transactions(with_busy(both, both).withColumn("_day", F.when(F.col("_busy"), F.to_date("transaction_date"))).drop("_busy")
                                     .repartition(tasks_for(transactions.sparkSession, None), "user_id", "_day"))
-              .select("user_id", "_day", "_at", "ticket_id", moved.alias("_moved"),
-                      F.when(F.col("transaction_id").isNotNull(), F.struct("transaction_date", "transaction_id")).alias("_txn")))
-    so_far = Window.partitionBy("user_id", "_day").orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    today = events.select("user_id", "_day", "ticket_id", F.sum("_moved").over(so_far).alias("_moved_today"),
+              .select("user_id", "_day", F.col("transaction_date").alias("_at"), F.when(is_ticket, F.col("transaction_id")).alias("ticket_id"),
+                      moved.alias("_moved"), F.when(~is_ticket & F.col("transaction_id").isNotNull(),
+                                                    F.struct("transaction_date", "transaction_id")).alias("_txn")))
+    dealt = Window.partitionBy("user_id", "_day").orderBy("_at")
+    so_far = dealt.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = dealt.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    today = events.select("user_id", "_day", "ticket_id", (F.sum("_moved").over(whole) - F.sum("_moved").over(so_far)).alias("_moved_after"),
                           F.max("_txn").over(so_far).alias("_last_today")).where(F.col("ticket_id").isNotNull())
     days = Window.partitionBy("user_id").orderBy("_day")
-    earlier, later = days.rowsBetween(Window.unboundedPreceding, -1), days.rowsBetween(0, Window.unboundedFollowing)
-    totals = events.groupBy("user_id", "_day").agg(F.sum("_moved").alias("_sum"), F.max("_txn").alias("_max")).select(
-        "user_id", "_day", F.sum("_sum").over(later).alias("_from_today"), F.max("_max").over(earlier).alias("_last_before"))
+    earlier, later = days.rowsBetween(Window.unboundedPreceding, -1), days.rowsBetween(1, Window.unboundedFollowing)
+    totals = events.where(F.col("_day").isNotNull()).groupBy("user_id", "_day").agg(F.sum("_moved").alias("_sum"), F.max("_txn").alias("_max")).select(
+        "user_id", "_day", F.sum("_sum").over(later).alias("_moved_later"), F.max("_max").over(earlier).alias("_last_before"))
     last = F.coalesce("_last_today", "_last_before")
-    found = today.join(totals, ["user_id", "_day"]).join(users.select("user_id", "account_balance"), "user_id").select(
-        "ticket_id", (F.col("account_balance") - F.col("_from_today") + F.col("_moved_today")).cast(MONEY_SUM).alias("balance"),
+    undone = F.col("_moved_after") + F.coalesce("_moved_later", F.lit(0))
+    found = today.join(totals, ["user_id", "_day"], "left").join(users.select("user_id", "account_balance"), "user_id").select(
+        "ticket_id", (F.col("account_balance") - undone).cast(MONEY_SUM).alias("balance"),
         last["transaction_id"].alias("last_transaction_id"), last["transaction_date"].alias("last_transaction_date"))
     return opened.join(found, "ticket_id", "left").select(
         "ticket_id", "user_id", "created_at", "balance", "last_transaction_id", "last_transaction_date")

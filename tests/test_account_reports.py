@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lendwise.operators import activity, clusters, forecast, misspelt, monitoring, portfolio, retention, statements
 from lendwise.plans import active_users, reports
 from lendwise.sources import LendingTables
-from lendwise.sources.schemas import TRANSACTIONS
+from lendwise.sources.schemas import TICKETS, TRANSACTIONS
 
 
 def ranked_right(rows) -> float:
@@ -137,6 +137,29 @@ def test_unusual_transactions_equal_a_plain_comparison(movements, monkeypatch, b
         assert len(want) > 10 and sorted(map(tuple, statements.unusual_transactions(movements, days, factor=3).collect())) == want
 
 
+def plain_balance(ticket, balances, rows, as_of):
+    i, user, at = ticket
+    if user not in balances or at is None:
+        return i, user, at, None, None, None
+    known = {r for r in map(tuple, rows) if r[1] == user and (r[3] or "").lower() in ("credit", "debit") and r[4] and r[4] < as_of}
+    undone = sum((r[2] or 0) * (1 if r[3].lower() == "credit" else -1) for r in known if r[4] > at)
+    last = max(((r[4], r[0]) for r in known if r[4] <= at), default=(None, None))
+    return i, user, at, balances[user] - undone, last[1], last[0]
+
+
+@pytest.mark.parametrize("busy", [0, 100, 10_000])
+def test_balances_at_tickets_equal_a_plain_comparison(spark, movements, monkeypatch, busy):
+    monkeypatch.setattr(activity, "BUSY", busy)
+    rows, balances, as_of = movements.collect(), {1: D("50.00"), 2: D("-7.00"), 3: D("0.00"), 4: D("1.00")}, dt.datetime(2025, 3, 20)
+    times = [dt.datetime(2024, 12, 1), *(r["transaction_date"] for r in rows[::9]), dt.datetime(2025, 1, 9, 1), dt.datetime(2025, 6, 1), None]
+    opened = [(i, (1, 2, 3, 4, 9, None)[i % 6], at) for i, at in enumerate(times * 6)]
+    users = spark.createDataFrame(list(balances.items()), "user_id long, account_balance decimal(18,2)")
+    tickets = spark.createDataFrame([(i, user, "x", "Open", at) for i, user, at in opened], TICKETS)
+    got = monitoring.balance_at_ticket(users, movements, tickets.union(tickets), str(as_of)).orderBy("ticket_id")
+    assert [tuple(r) for r in got.collect()] == [plain_balance(t, balances, rows, as_of) for t in opened]
+    assert "CASE WHEN _busy" in got._jdf.queryExecution().optimizedPlan().toString()  # quiet accounts are not split by day
+
+
 def test_only_busy_accounts_are_split_by_day(movements, monkeypatch):
     plan = statements.unusual_transactions(movements)._jdf.queryExecution().optimizedPlan().toString()
     assert "Union" not in plan and plan.count("RepartitionByExpression [user_id") == 1
